@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Characters trimmed from both ends of a CSV cell.
+WHITESPACE = " \t\n\r\f\v"
 # Placeholder written for a missing part of a composite key.
 MISSING_PART = "NA"
 # Separator between the parts of a composite key.
@@ -86,5 +88,5 @@ def normalize_trust_name(c: Column | str) -> Column:
 
 def csv_cell(c: Column | str) -> Column:
     """A CSV cell trimmed, with empty and ``NA`` cells read as null."""
-    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    t = F.btrim(_col(c), F.lit(WHITESPACE))
     return F.when((t != "") & (t != MISSING_PART), t)

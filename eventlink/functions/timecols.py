@@ -26,7 +26,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _parts(c: Column) -> Column:
-    return F.split(c, "[^0-9]+")
+    # Runs of non-digits become one space, so the split below is a plain one-character split.
+    return F.split(F.regexp_replace(c, "[^0-9]+", " "), " ")
 
 
 def _part(parts: Column, i: int) -> Column:
@@ -34,25 +35,27 @@ def _part(parts: Column, i: int) -> Column:
 
 
 def parse_dmy(c: Column | str) -> Column:
-    """Day-first date text to ``DATE``; null when absent or invalid."""
+    """Day-first date text to ``DATE``; null when absent or invalid.
+
+    One regular-expression rewrite to ``yyyy-m-d`` followed by a cast, which
+    rejects impossible dates such as 30/02/2024.
+    """
     c = _col(c)
-    p = _parts(F.regexp_replace(c, r"^\s+", ""))
-    day = F.try_make_timestamp_ntz(_part(p, 3), _part(p, 2), _part(p, 1), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(c.rlike(_DMY), day.cast("date"))
+    iso = F.regexp_replace(c, _DMY, "$3-$2-$1")
+    return F.when(iso != c, iso.try_cast("date"))
 
 
 def parse_dmy_hm(c: Column | str) -> Column:
     """Day-first date with ``HH:MM`` to ``TIMESTAMP_NTZ``; null when invalid."""
     c = _col(c)
-    p = _parts(F.regexp_replace(c, r"^\s+", ""))
-    ts = F.try_make_timestamp_ntz(_part(p, 3), _part(p, 2), _part(p, 1), _part(p, 4), _part(p, 5), F.lit(0))
-    return F.when(c.rlike(_DMY_HM), ts)
+    iso = F.regexp_replace(c, _DMY_HM, "$3-$2-$1 $4:$5:00")
+    return F.when(iso != c, iso.try_cast("timestamp_ntz"))
 
 
 def clock_seconds(c: Column | str) -> Column:
     """``H:MM:SS`` clock text to seconds after midnight (``INT``); null when invalid."""
     c = _col(c)
-    p = _parts(F.regexp_replace(c, r"^\s+", ""))
+    p = _parts(F.btrim(c))
     h, m, s = _part(p, 1), _part(p, 2), _part(p, 3)
     ok = c.rlike(_HMS) & (h < 24) & (m < 60) & (s < 60)
     return F.when(ok, h * 3600 + m * 60 + s)

@@ -176,15 +176,21 @@ def run_tiers(arrivals: DataFrame, candidates: DataFrame, tiers: Sequence[Tier])
     """Runs ``tiers`` in order; each sees only arrivals (by key) and candidates (by id) unused before.
 
     Takes narrow frames and returns each tier's materialised pairs by label.
+    Every tier reads the materialised inputs minus the materialised pairs of
+    the tiers before it, so plans stay shallow however many tiers run.
     """
-    left_a, left_c = cut(arrivals), cut(candidates)
+    base_a, base_c = cut(arrivals), cut(candidates)
     out: dict[str, DataFrame] = {}
-    for i, tier in enumerate(tiers):
+    used_a: DataFrame | None = None
+    used_c: DataFrame | None = None
+    for tier in tiers:
+        left_a = base_a if used_a is None else base_a.join(used_a, "primary_key", "left_anti")
+        left_c = base_c if used_c is None else base_c.join(used_c, "encntr_id", "left_anti")
         pairs = cut(tier.link(left_a, left_c))
         out[tier.label] = pairs
-        if i + 1 < len(tiers):
-            left_a = cut(left_a.join(pairs.select("primary_key").distinct(), "primary_key", "left_anti"))
-            left_c = cut(left_c.join(pairs.select("encntr_id").distinct(), "encntr_id", "left_anti"))
+        keys, ids = pairs.select("primary_key"), pairs.select("encntr_id")
+        used_a = keys if used_a is None else used_a.unionByName(keys)
+        used_c = ids if used_c is None else used_c.unionByName(ids)
     return out
 
 

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlink.operators.sizing import broadcast_if_small
 
 DEFAULT_SLICE_WIDTH = 1_000_000
 
@@ -39,10 +38,12 @@ def rank_within(
     )
     sizes = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    offsets = broadcast_if_small(offsets.cache())
-    cond = [local[g].eqNullSafe(offsets[g]) for g in group] + [local["_slice"] == offsets["_slice"]]
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(
-        *[local[c] for c in df.columns], (local["_local"] + offsets["_offset"]).cast("bigint").alias(out)
+    offsets = sizes.select(
+        *[F.col(g).alias(f"_o_{g}") for g in group],
+        F.col("_slice").alias("_o_slice"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    # One row per group and slice: at most (rows / slice_width + groups) rows.
+    cond = [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group] + [F.col("_slice") == F.col("_o_slice")]
+    joined = local.join(F.broadcast(offsets), cond, "inner")
+    return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("bigint").alias(out))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from eventlink.config import AMBULANCE_MODE
 from eventlink.functions.text import composite_key, is_complete_key, parse_call_identifier
 from eventlink.functions.timecols import at_seconds, rollover_timestamp
-from eventlink.operators.sizing import broadcast_if_small, cut
 from eventlink.schema import ARRIVAL_NAMES, CANDIDATE_NAMES, CLOCK_COLUMNS, EXTRACT_NAMES, TIMESTAMP_COLUMNS
 
 
@@ -82,8 +81,9 @@ def quarantine_duplicate_keys(df: DataFrame, key: str = "ambulance_primary_key",
     key but stay available to the other tiers. Only the rows of repeated keys
     are numbered; the counts are aggregated map-side first.
     """
-    dups = cut(duplicate_key_counts(df, key).select(key, F.lit(True).alias("_dup")))
-    tagged = df.join(broadcast_if_small(dups), key, "left")
+    dups = duplicate_key_counts(df, key).select(key, F.lit(True).alias("_dup"))
+    # Repeated keys are few; adaptive execution broadcasts them once their size is known.
+    tagged = df.join(dups, key, "left")
     keep = tagged.where(F.col("_dup").isNull()).drop("_dup")
     w = Window.partitionBy(key).orderBy(order)
     renamed = (

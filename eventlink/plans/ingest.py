@@ -42,8 +42,7 @@ def detect_header_rows(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_header_names(spark: SparkSession, folder: str) -> DataFrame:
     """Snake-case forms of every raw header name in the extracts and the attendance table."""
     lines = lines_of(spark, folder)
-    headers = X.detect_header_rows(lines)
-    names = X.header_names(lines, headers).select(F.explode("raw_names").alias("raw_name"))
+    names = X.header_names(lines).select(F.explode("raw_names").alias("raw_name"))
     table_names = spark.createDataFrame([(c,) for c in attendances_of(spark, folder).columns], "raw_name string")
     raw = names.unionByName(table_names).distinct()
     return raw.select("raw_name", snake_case(F.col("raw_name")).alias("clean_name"))

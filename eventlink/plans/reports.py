@@ -298,33 +298,37 @@ def resend_file_diff(spark: SparkSession, folder: str) -> DataFrame:
     w = Window.partitionBy("file_date").orderBy("file_modified", "file_name")
     pairs = files.withColumn("prev_file", F.lag("file_name").over(w)).where(F.col("prev_file").isNotNull())
     pairs = cut(pairs.select("file_name", "prev_file"))
-    one = keyed.groupBy("file_name", "hospital_name", "primary_key").agg(
-        F.min(F.struct("record_line_no", *EXTRACT_NAMES)).alias("r")
+    one = cut(
+        keyed.groupBy("file_name", "hospital_name", "primary_key").agg(
+            F.min(F.struct("record_line_no", *EXTRACT_NAMES)).alias("r")
+        )
     )
-    later = one.join(pairs, "file_name")
-    earlier = one.select(F.col("file_name").alias("prev_file"), "hospital_name", "primary_key", F.col("r").alias("p"))
-    key = (later["prev_file"] == earlier["prev_file"]) & later["hospital_name"].eqNullSafe(earlier["hospital_name"]) & (
-        later["primary_key"] == earlier["primary_key"]
+    later = one.join(pairs, "file_name").select(
+        F.col("file_name").alias("l_file"), "hospital_name", "primary_key", F.col("r").alias("r")
+    ).alias("l")
+    successor = pairs.select(F.col("prev_file").alias("file_name"), F.col("file_name").alias("l_file"))
+    earlier = one.join(successor, "file_name").select(
+        F.col("l_file").alias("e_file"), F.col("hospital_name").alias("e_hospital"), F.col("primary_key").alias("e_key"),
+        F.col("r").alias("p"),
+    ).alias("e")
+    key = (
+        (F.col("l.l_file") == F.col("e.e_file"))
+        & F.col("l.hospital_name").eqNullSafe(F.col("e.e_hospital"))
+        & (F.col("l.primary_key") == F.col("e.e_key"))
     )
     joined = later.join(earlier, key, "full")
     diffs = F.filter(
         F.array(*[F.when(~F.col(f"r.{n}").eqNullSafe(F.col(f"p.{n}")), F.lit(n)) for n in EXTRACT_NAMES]),
         lambda x: x.isNotNull(),
     )
-    # Removed rows take their later file from the pair table.
-    prev_to_later = pairs.select(F.col("prev_file").alias("_prev"), F.col("file_name").alias("_later"))
     out = joined.select(
-        F.coalesce(later["file_name"], F.lit(None)).alias("file_name"),
-        F.coalesce(later["prev_file"], earlier["prev_file"]).alias("_prev"),
-        F.coalesce(later["hospital_name"], earlier["hospital_name"]).alias("hospital_name"),
-        F.coalesce(later["primary_key"], earlier["primary_key"]).alias("primary_key"),
+        F.coalesce("l_file", "e_file").alias("file_name"),
+        F.when(F.col("r").isNull(), F.col("e_hospital")).otherwise(F.col("hospital_name")).alias("hospital_name"),
+        F.coalesce("primary_key", "e_key").alias("primary_key"),
         F.when(F.col("p").isNull(), "added").when(F.col("r").isNull(), "removed").otherwise("changed").alias("change"),
-        F.when(F.col("p").isNotNull() & F.col("r").isNotNull(), diffs).otherwise(F.array().cast("array<string>")).alias(
-            "changed_columns"
-        ),
-    )
-    out = out.join(F.broadcast(prev_to_later), "_prev").select(
-        F.coalesce("file_name", "_later").alias("file_name"), "hospital_name", "primary_key", "change", "changed_columns"
+        F.when(F.col("p").isNotNull() & F.col("r").isNotNull(), diffs)
+        .otherwise(F.array().cast("array<string>"))
+        .alias("changed_columns"),
     )
     return out.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
 

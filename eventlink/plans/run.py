@@ -25,7 +25,7 @@ from eventlink.operators.linkage import (
     run_tiers,
 )
 from eventlink.operators.prepare import ambulance_candidates, clean_site_arrivals, evidence_filter, parse_identifiers
-from eventlink.operators.sizing import broadcast_if_small, cut, first_row
+from eventlink.operators.sizing import cut, first_row
 from eventlink.operators.ordering import DEFAULT_SLICE_WIDTH
 from eventlink.sources.extracts import ExtractBatch, list_extract_files
 from eventlink.sources.tables import scan_time_window
@@ -42,7 +42,8 @@ def loaded_dates(target: DataFrame) -> DataFrame:
 
 def select_new_files(files: DataFrame, target: DataFrame) -> DataFrame:
     """Files whose date is not an arrival date in the target; undated files are always new."""
-    dates = broadcast_if_small(cut(loaded_dates(target)))
+    # Distinct calendar dates: a few hundred rows per year of history.
+    dates = F.broadcast(loaded_dates(target))
     return files.join(dates, files["file_date"] == dates["date_at_hospital"], "left_anti")
 
 
@@ -50,7 +51,7 @@ def files_of(lines: DataFrame, files: DataFrame, names: list[str] | None = None)
     """The lines of the given files, filtered at the scan when the list is short."""
     if names is not None and len(names) <= MAX_LISTED_FILES:
         return lines.where(F.col("file_name").isin(names))
-    return lines.join(broadcast_if_small(files.select("file_name")), "file_name", "left_semi")
+    return lines.join(files.select("file_name"), "file_name", "left_semi")
 
 
 def padded_bounds(files: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
@@ -110,7 +111,7 @@ class LinkRun:
 
     @cached_property
     def records(self) -> DataFrame:
-        return cut(self.extract.typed())
+        return self.extract.typed()
 
     @cached_property
     def arrivals_with_file(self) -> DataFrame:

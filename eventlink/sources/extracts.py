@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from eventlink.functions.text import csv_cell, snake_case
 from eventlink.functions.timecols import clock_seconds, date_from_filename, parse_dmy, parse_dmy_hm
 from eventlink.operators.ordering import DEFAULT_SLICE_WIDTH, rank_within
-from eventlink.operators.sizing import broadcast_if_small, cut, first_row
-from eventlink.schema import EXTRACT_COLUMNS, HEADER_SEARCH_LINES, HEADER_SENTINEL
+from eventlink.operators.sizing import DEFAULT_BROADCAST_ROWS, cut, first_row
+from eventlink.schema import EXTRACT_COLUMNS, EXTRACT_NAMES, HEADER_SEARCH_LINES, HEADER_SENTINEL
 
 # Splits a CSV line on commas that lie outside double quotes.
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -52,29 +52,47 @@ def list_extract_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def detect_header_rows(
+def _is_header(line: Column, sentinel: str) -> Column:
+    cells = F.from_csv(line, "c0 string, c1 string, c2 string", _CSV_OPTIONS)
+    return F.concat(cells["c0"], F.lit(" "), cells["c1"], F.lit(" "), cells["c2"]) == sentinel
+
+
+def header_lines(
     lines: DataFrame, sentinel: str = HEADER_SENTINEL, max_lines: int = HEADER_SEARCH_LINES
 ) -> DataFrame:
-    """Per file, the first of its first ``max_lines`` lines whose first three cells equal ``sentinel``.
+    """Per file, its first header line among the first ``max_lines`` lines, in one aggregation.
 
-    Returns ``file_name, header_line_no, preamble_lines``; the line number is
-    null when no line matches.
+    Returns ``file_name, file_modified, header_line_no, header`` (the cleaned
+    header text); the header columns are null when no line matches. Only the
+    first lines of each file are read.
     """
     head = lines.where(F.col("line_no") <= max_lines).select(
-        "file_name", "line_no", clean_line("line").alias("line")
+        "file_name", "file_modified", "line_no", clean_line("line").alias("line")
     )
-    cells = F.from_csv(F.col("line"), "c0 string, c1 string, c2 string", _CSV_OPTIONS)
-    first_three = F.concat(cells["c0"], F.lit(" "), cells["c1"], F.lit(" "), cells["c2"])
     found = head.groupBy("file_name").agg(
-        F.min(F.when(first_three == sentinel, F.col("line_no"))).alias("header_line_no")
+        F.max("file_modified").alias("file_modified"),
+        F.min(F.when(_is_header(F.col("line"), sentinel), F.struct("line_no", "line"))).alias("h"),
     )
     return found.select(
         "file_name",
-        F.col("header_line_no").cast("bigint"),
-        (F.col("header_line_no") - 1).cast("bigint").alias("preamble_lines"),
+        F.col("file_modified").cast("timestamp_ntz").alias("file_modified"),
+        F.col("h.line_no").cast("bigint").alias("header_line_no"),
+        F.col("h.line").alias("header"),
     )
 
 
+def detect_header_rows(
+    lines: DataFrame, sentinel: str = HEADER_SENTINEL, max_lines: int = HEADER_SEARCH_LINES
+) -> DataFrame:
+    """Per file, the first of its first ``max_lines`` lines whose first three cells equal ``sentinel``.
+
+    Returns ``file_name, header_line_no, preamble_lines``; the line number is
+    null when no line matches.
+    """
+    found = header_lines(lines, sentinel, max_lines)
+    return found.select("file_name", "header_line_no", (F.col("header_line_no") - 1).alias("preamble_lines"))
+
+
 def split_csv_line(c: Column | str) -> Column:
     """A single CSV line as an array of unquoted cells (used for header lines)."""
     c = F.col(c) if isinstance(c, str) else c
@@ -86,17 +104,16 @@ def split_csv_line(c: Column | str) -> Column:
     return F.transform(F.split(c, _CSV_SPLIT), unquote)
 
 
-def header_names(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per file: ``raw_names`` (header cells) and ``names`` (snake case), plus the header line number."""
-    hdr = broadcast_if_small(headers.where(F.col("header_line_no").isNotNull()))
-    header_lines = lines.join(hdr, "file_name").where(F.col("line_no") == F.col("header_line_no"))
-    raw = split_csv_line(clean_line("line"))
-    return header_lines.select(
-        "file_name",
-        "header_line_no",
-        raw.alias("raw_names"),
-        F.transform(raw, lambda x: snake_case(x)).alias("names"),
-    )
+def with_header_names(headers: DataFrame) -> DataFrame:
+    """Adds ``raw_names`` (the header's cells) and ``names`` (snake case) from the ``header`` text."""
+    raw = split_csv_line(F.col("header"))
+    return headers.withColumn("raw_names", raw).withColumn("names", F.transform(raw, lambda x: snake_case(x)))
+
+
+def header_names(lines: DataFrame) -> DataFrame:
+    """Per file with a header: ``file_name, header_line_no, raw_names, names``."""
+    h = with_header_names(header_lines(lines)).where(F.col("header_line_no").isNotNull())
+    return h.select("file_name", "header_line_no", "raw_names", "names")
 
 
 def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -> DataFrame:
@@ -105,8 +122,9 @@ def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) ->
     ``body`` holds ``file_name, line_no, line`` for the lines after each header.
     A line with an odd number of double quotes opens or closes a quoted cell;
     pairing those lines in order gives the spans of records that cross line
-    ends. Only those few lines are regrouped; all other lines are records as
-    they are. Blank records are dropped. Returns ``file_name, record_line_no, text``.
+    ends. Only the lines of such spans are regrouped; all other lines are
+    records as they are. Blank records are dropped. Returns ``file_name,
+    record_line_no, text``.
     """
     quotes = F.length("line") - F.length(F.translate(F.col("line"), '"', ""))
     odd = body.where(quotes % 2 == 1).select("file_name", "line_no")
@@ -116,23 +134,36 @@ def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) ->
             F.min("line_no").alias("open_no"), F.max("line_no").alias("close_no"), F.count(F.lit(1)).alias("n")
         )
     )
-    if pairs.isEmpty():
+    stats = first_row(
+        pairs.agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.count(F.when(F.col("n") == 1, 1)).alias("unclosed"),
+            F.sum(F.col("close_no") - F.col("open_no") + 1).alias("span_lines"),
+        )
+    )
+    if not stats["pairs"]:
         single = body.select("file_name", F.col("line_no").alias("record_line_no"), F.col("line").alias("text"))
         return single.where(F.trim("text") != "")
-    if not pairs.where(F.col("n") == 1).isEmpty():
+    span_lines = stats["span_lines"]
+    if stats["unclosed"]:
         # An unclosed quote runs to the end of its file.
         last = body.groupBy("file_name").agg(F.max("line_no").alias("last_no"))
-        pairs = pairs.join(last, "file_name").select(
-            "file_name", "open_no", F.when(F.col("n") == 1, F.col("last_no")).otherwise(F.col("close_no")).alias("close_no")
-        )
-    spans = cut(
-        pairs.select(
-            "file_name",
-            F.col("open_no").alias("record_line_no"),
-            F.explode(F.sequence("open_no", "close_no")).alias("line_no"),
+        pairs = cut(
+            pairs.join(last, "file_name").select(
+                "file_name",
+                "open_no",
+                F.when(F.col("n") == 1, F.col("last_no")).otherwise(F.col("close_no")).alias("close_no"),
+            )
         )
+        span_lines = None
+    spans = pairs.select(
+        "file_name",
+        F.col("open_no").alias("record_line_no"),
+        F.explode(F.sequence("open_no", "close_no")).alias("line_no"),
     )
-    tagged = body.join(broadcast_if_small(spans), ["file_name", "line_no"], "left")
+    if span_lines is not None and span_lines <= DEFAULT_BROADCAST_ROWS:
+        spans = F.broadcast(spans)
+    tagged = body.join(spans, ["file_name", "line_no"], "left")
     single = tagged.where(F.col("record_line_no").isNull()).select(
         "file_name", F.col("line_no").alias("record_line_no"), F.col("line").alias("text")
     )
@@ -158,61 +189,83 @@ def typed_cell(cell: Column, kind: str) -> Column:
     return cell.try_cast(kind)
 
 
-def raw_extract_cells(records: DataFrame, names: DataFrame) -> DataFrame:
+def column_positions(names: Column) -> Column:
+    """For each of the 34 expected columns, its 1-based position among ``names`` (0 when absent)."""
+    return F.array(*[F.array_position(names, n).cast("int") for n in EXTRACT_NAMES])
+
+
+def raw_extract_cells(records: DataFrame, names: DataFrame, width: int) -> DataFrame:
     """Records split into cells and aligned to the 34 expected columns, untyped and untrimmed.
 
-    Returns ``file_name, record_line_no`` and one string column per expected
-    column (null when the file lacks it).
+    ``names`` holds ``file_name, names`` per file and is broadcast (one row per
+    file); ``width`` is the widest header. The positions of the expected
+    columns are worked out once per file, so each record is aligned by plain
+    array lookups. Returns ``file_name, record_line_no`` and one
+    string column per expected column (null when the file lacks it).
     """
-    width = first_row(names.agg(F.max(F.size("names")).alias("w")))["w"] or 1
-    schema = ", ".join(f"c{i} string" for i in range(width))
+    schema = ", ".join(f"c{i} string" for i in range(max(width, 1)))
     parsed = F.from_csv(F.col("text"), schema, _CSV_OPTIONS)
-    with_cells = records.join(broadcast_if_small(names.select("file_name", "names")), "file_name").withColumn(
-        "_cells", F.array(*[parsed[f"c{i}"] for i in range(width)])
-    )
-    cols = []
-    for name, _ in EXTRACT_COLUMNS:
-        pos = F.array_position(F.col("names"), name).cast("int")
-        cols.append(F.when(pos > 0, F.element_at(F.col("_cells"), pos)).alias(name))
-    return with_cells.select("file_name", "record_line_no", *cols)
+    per_file = F.broadcast(names.select("file_name", column_positions(F.col("names")).alias("_pos")))
+    cells = F.array(*[parsed[f"c{i}"] for i in range(max(width, 1))])
+    with_cells = records.join(per_file, "file_name").select("file_name", "record_line_no", "_pos", cells.alias("_cells"))
+    # Each column reads the parsed array once; referenced 34 times, the parse stays in its own projection.
+    aligned = [
+        F.when(F.col("_pos")[i] > 0, F.element_at(F.col("_cells"), F.col("_pos")[i])).alias(n)
+        for i, n in enumerate(EXTRACT_NAMES)
+    ]
+    return with_cells.select("file_name", "record_line_no", *aligned)
 
 
 def type_extract_cells(raw: DataFrame) -> DataFrame:
     """Trims cells, reads empty and ``NA`` as null and casts each column to its type."""
-    keep = [c for c in raw.columns if c not in {n for n, _ in EXTRACT_COLUMNS}]
+    keep = [c for c in raw.columns if c not in set(EXTRACT_NAMES)]
     return raw.select(*keep, *[typed_cell(csv_cell(F.col(n)), k).alias(n) for n, k in EXTRACT_COLUMNS])
 
 
 class ExtractBatch:
     """The parsed view of a set of extract files.
 
-    Holds the per-file header table (materialised once) and builds the typed
-    records lazily. Construction fails, naming the files, when a file has no
-    date in its name or no header in its first lines.
+    One aggregation over the first lines of each file gives the per-file
+    metadata (landing time, header line and column names); it is materialised
+    once and, having one row per file, broadcast to the joins that need it.
+    Construction fails, naming the files, when a file has no date in its name
+    or no header in its first lines.
     """
 
     def __init__(self, lines: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH, check: bool = True):
         self.lines = lines
         self.slice_width = slice_width
-        files = list_extract_files(lines)
-        self.headers = cut(detect_header_rows(lines).join(files, "file_name", "right"))
-        if check:
-            self._check()
-        self.names = cut(header_names(lines, self.headers.select("file_name", "header_line_no")))
-
-    def _check(self) -> None:
-        undated = [r["file_name"] for r in self.headers.where(F.col("file_date").isNull()).select("file_name").collect()]
-        if undated:
-            raise ExtractError(f"extract file names carry no yyyy-mm-dd date: {sorted(undated)}")
-        headless = [
-            r["file_name"] for r in self.headers.where(F.col("header_line_no").isNull()).select("file_name").collect()
-        ]
-        if headless:
-            raise ExtractError(f"no header line within the first {HEADER_SEARCH_LINES} lines of: {sorted(headless)}")
+        meta = with_header_names(header_lines(lines)).withColumn("file_date", date_from_filename("file_name"))
+        self.meta = cut(meta)
+        summary = first_row(
+            self.meta.agg(
+                F.count(F.lit(1)).alias("files"),
+                F.max(F.size("names")).alias("width"),
+                F.sort_array(F.collect_list(F.when(F.col("file_date").isNull(), F.col("file_name")))).alias("undated"),
+                F.sort_array(F.collect_list(F.when(F.col("header_line_no").isNull(), F.col("file_name")))).alias(
+                    "headless"
+                ),
+            )
+        )
+        self.n_files = summary["files"]
+        self.width = summary["width"] or 1
+        if check and summary["undated"]:
+            raise ExtractError(f"extract file names carry no yyyy-mm-dd date: {list(summary['undated'])}")
+        if check and summary["headless"]:
+            raise ExtractError(
+                f"no header line within the first {HEADER_SEARCH_LINES} lines of: {list(summary['headless'])}"
+            )
+        self.headers = self.meta.select("file_name", "file_date", "file_modified", "header_line_no")
+        self.names = self.meta.where(F.col("header_line_no").isNotNull()).select(
+            "file_name", "header_line_no", "raw_names", "names"
+        )
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.n_files <= DEFAULT_BROADCAST_ROWS else df
 
     def body(self) -> DataFrame:
         """The physical lines after each file's header, cleaned."""
-        hdr = broadcast_if_small(self.headers.select("file_name", "header_line_no"))
+        hdr = self._small(self.headers.select("file_name", "header_line_no"))
         return (
             self.lines.join(hdr, "file_name")
             .where(F.col("line_no") > F.col("header_line_no"))
@@ -224,11 +277,11 @@ class ExtractBatch:
         return assemble_records(self.body(), self.slice_width)
 
     def raw_cells(self) -> DataFrame:
-        return raw_extract_cells(self.records(), self.names)
+        return raw_extract_cells(self.records(), self.names, self.width)
 
     def typed(self) -> DataFrame:
         """Typed records with ``file_name, file_date, file_modified, record_line_no`` and the 34 columns."""
-        meta = broadcast_if_small(self.headers.select("file_name", "file_date", "file_modified"))
+        meta = self._small(self.headers.select("file_name", "file_date", "file_modified"))
         return type_extract_cells(self.raw_cells()).join(meta, "file_name")
 
 
