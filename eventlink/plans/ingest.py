@@ -130,3 +130,23 @@ def late_arrival_rows(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(d > f, 1)).alias("n_future"),
         F.count(F.when(d.isNull(), 1)).alias("n_no_date"),
     )
+
+
+def write_records_partitioned(records: DataFrame, path: str) -> None:
+    """Writes records partitioned by ``file_date``, replacing only the dates being written."""
+    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(path)
+
+
+def write_extract_records_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed records written as a table partitioned by file date, then read back.
+
+    The write uses dynamic partition overwrite, so rewriting a set of files
+    replaces exactly the dates of those files and leaves other dates alone.
+    """
+    from eventlink.plans.publish import scratch_locations
+
+    path = scratch_locations(spark).target.rsplit("/", 1)[0] + "/records"
+    records = X.read_extract_records(lines_of(spark, folder)).select("file_name", "file_date", *EXTRACT_NAMES)
+    write_records_partitioned(records, path)
+    back = spark.read.parquet(path)
+    return back.select("file_name", "file_date", *EXTRACT_NAMES)

@@ -129,11 +129,10 @@ def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) ->
     quotes = F.length("line") - F.length(F.translate(F.col("line"), '"', ""))
     odd = body.where(quotes % 2 == 1).select("file_name", "line_no")
     ranked = rank_within(odd, ["file_name"], "line_no", slice_width)
-    pairs = cut(
-        ranked.groupBy("file_name", F.floor((F.col("rank") - 1) / 2).alias("pair")).agg(
-            F.min("line_no").alias("open_no"), F.max("line_no").alias("close_no"), F.count(F.lit(1)).alias("n")
-        )
-    )
+    # Two rows per multi-line record at most; persisted and summarised in one action.
+    pairs = ranked.groupBy("file_name", F.floor((F.col("rank") - 1) / 2).alias("pair")).agg(
+        F.min("line_no").alias("open_no"), F.max("line_no").alias("close_no"), F.count(F.lit(1)).alias("n")
+    ).persist()
     stats = first_row(
         pairs.agg(
             F.count(F.lit(1)).alias("pairs"),
@@ -236,7 +235,8 @@ class ExtractBatch:
         self.lines = lines
         self.slice_width = slice_width
         meta = with_header_names(header_lines(lines)).withColumn("file_date", date_from_filename("file_name"))
-        self.meta = cut(meta)
+        # One row per file: kept in memory (recomputed from the first lines if lost) and summarised at once.
+        self.meta = meta.persist()
         summary = first_row(
             self.meta.agg(
                 F.count(F.lit(1)).alias("files"),
