@@ -150,3 +150,39 @@ def write_extract_records_partitioned(spark: SparkSession, folder: str) -> DataF
     write_records_partitioned(records, path)
     back = spark.read.parquet(path)
     return back.select("file_name", "file_date", *EXTRACT_NAMES)
+
+
+# --- reference SQL (DuckDB dialect) over the same tables ---------------------------------------------
+
+LIST_EXTRACT_FILES_SQL = """
+SELECT file_name,
+       CASE WHEN regexp_matches(substr(file_name, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+            THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END AS file_date,
+       MAX(file_modified) AS file_modified,
+       COUNT(*) AS n_lines
+FROM extract_lines GROUP BY file_name
+"""
+
+LOADED_ARRIVAL_DATES_SQL = """
+SELECT date_at_hospital, COUNT(*) AS n_rows FROM linked_arrivals
+WHERE date_at_hospital IS NOT NULL GROUP BY 1
+"""
+
+SELECT_NEW_FILES_SQL = """
+SELECT file_name, file_date FROM (
+  SELECT DISTINCT file_name,
+         CASE WHEN regexp_matches(substr(file_name, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END AS file_date
+  FROM extract_lines) f
+WHERE NOT EXISTS (SELECT 1 FROM linked_arrivals t WHERE t.date_at_hospital = f.file_date)
+"""
+
+FILE_DELIVERY_DELAY_SQL = """
+SELECT file_name, file_date,
+       epoch(file_modified - CAST(file_date + INTERVAL 1 DAY AS TIMESTAMP)) / 3600.0 AS delay_hours,
+       epoch(file_modified - CAST(file_date + INTERVAL 1 DAY AS TIMESTAMP)) / 3600.0 > 24 AS late
+FROM (SELECT file_name, MAX(file_modified) AS file_modified,
+             CASE WHEN regexp_matches(substr(file_name, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                  THEN TRY_CAST(substr(file_name, 1, 10) AS DATE) END AS file_date
+      FROM extract_lines GROUP BY file_name, 3)
+"""

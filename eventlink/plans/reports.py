@@ -387,3 +387,100 @@ def checkin_gap_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     q = F.percentile_approx("gap", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = gaps.groupBy("match_type").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select("match_type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+# --- reference SQL (DuckDB dialect) over the same tables ---------------------------------------------
+
+DAILY_ATTENDANCE_VOLUME_SQL = """
+SELECT CAST(CheckInDateTime AS DATE) AS check_in_date,
+       COUNT(*) AS n_rows,
+       COUNT(DISTINCT ENCNTR_ID) AS n_encounters,
+       COUNT(*) FILTER (WHERE Arrival_Mode_Mnemonic = 'Ambulance') AS n_ambulance,
+       COUNT(*) < 175 AS below_minimum
+FROM ed_attendances
+WHERE CheckInDateTime IS NOT NULL
+GROUP BY 1
+"""
+
+# Identifier parsing written directly in SQL: call id, removal, vehicle id, bare-digit override.
+_PARSED_SQL = """
+WITH s1 AS (
+  SELECT *, NULLIF(regexp_extract(Ambulance_Call_Identifier, '[0-9]{4,8}'), '') AS call_id
+  FROM ed_attendances
+), s2 AS (
+  SELECT *, upper(CASE WHEN call_id IS NULL THEN Ambulance_Call_Identifier
+                       ELSE regexp_replace(Ambulance_Call_Identifier, '(?s)^(.*?)[0-9]{4,8}', '\\1') END) AS after_call
+  FROM s1
+), s3 AS (
+  SELECT *, NULLIF(regexp_extract(after_call, '[A-Z]+[0-9]{2,3}'), '') AS found FROM s2
+), s4 AS (
+  SELECT *, CASE WHEN found IS NULL THEN after_call
+                 ELSE regexp_replace(after_call, '(?s)^(.*?)[A-Z]+[0-9]{2,3}', '\\1') END AS rest FROM s3
+), parsed AS (
+  SELECT *,
+         CASE WHEN NULLIF(regexp_extract(rest, '[0-9]{2,3}'), '') IS NOT NULL
+              THEN 'A' || regexp_extract(rest, '[0-9]{2,3}') ELSE found END AS vehicle_id
+  FROM s4
+)
+"""
+
+PARSE_CALL_IDENTIFIERS_SQL = _PARSED_SQL + """
+SELECT ENCNTR_ID AS encntr_id, Ambulance_Call_Identifier AS ambulance_id_original,
+       call_id AS cleaned_call_id, vehicle_id AS cleaned_vehicle_id, rest,
+       coalesce(call_id, 'NA') || ' - ' || coalesce(vehicle_id, 'NA') AS ambulance_primary_key
+FROM parsed
+"""
+
+IDENTIFIER_FORM_PROFILE_SQL = _PARSED_SQL + """
+SELECT CAST(date_trunc('month', CheckInDateTime) AS DATE) AS month,
+       CASE WHEN Ambulance_Call_Identifier IS NULL THEN 'null'
+            WHEN call_id IS NOT NULL AND vehicle_id IS NOT NULL THEN 'both'
+            WHEN call_id IS NOT NULL THEN 'call_only'
+            WHEN vehicle_id IS NOT NULL THEN 'vehicle_only'
+            ELSE 'neither' END AS form,
+       COUNT(*) AS n
+FROM parsed
+WHERE CheckInDateTime IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DUPLICATE_ATTENDANCE_ROWS_SQL = """
+SELECT ENCNTR_ID AS encntr_id, COUNT(*) AS n_rows,
+       COUNT(DISTINCT (LocalPatientIdentifier, CheckInDateTime, CheckOutDateTime, Arrival_Mode_Mnemonic,
+                       Ambulance_Call_Identifier, Conveying_Ambulance_Trust, Conveying_Ambulance_Trust_Code)) = 1
+         AS identical
+FROM ed_attendances
+GROUP BY 1
+HAVING COUNT(*) > 1
+"""
+
+TRUST_MIX_DAILY_SQL = """
+SELECT CAST(CheckInDateTime AS DATE) AS check_in_date,
+       lower(regexp_replace(trim(Conveying_Ambulance_Trust, ' \t\n\r'), '\\s+', ' ', 'g')) AS trust,
+       COUNT(DISTINCT ENCNTR_ID) AS n
+FROM ed_attendances
+WHERE Arrival_Mode_Mnemonic = 'Ambulance' OR Ambulance_Call_Identifier IS NOT NULL
+   OR Conveying_Ambulance_Trust IS NOT NULL OR Conveying_Ambulance_Trust_Code IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TARGET_MATCH_RATE_BY_MONTH_SQL = """
+SELECT month, match_type, n, n / SUM(n) OVER (PARTITION BY month) AS share
+FROM (SELECT CAST(date_trunc('month', date_at_hospital) AS DATE) AS month, match_type, COUNT(*) AS n
+      FROM linked_arrivals GROUP BY 1, 2)
+"""
+
+PARSE_RUN_LOG_SQL = """
+WITH parts AS (
+  SELECT line_no, TRY_CAST(split_part(line, ' | ', 1) AS TIMESTAMP) AS at, trim(split_part(line, ' | ', 2)) AS msg
+  FROM run_log
+), starts AS (
+  SELECT s.line_no, s.at,
+         (SELECT MIN(c.line_no) FROM parts c WHERE c.line_no > s.line_no AND c.msg <> 'started') AS close_no
+  FROM parts s WHERE s.msg = 'started'
+)
+SELECT s.at AS started_at, c.at AS ended_at,
+       CASE WHEN c.msg IS NULL THEN 'open' WHEN c.msg LIKE 'aborted%' THEN 'aborted' ELSE c.msg END AS status,
+       CASE WHEN c.msg LIKE 'aborted: %' THEN trim(substr(c.msg, 10)) END AS reason
+FROM starts s LEFT JOIN parts c ON c.line_no = s.close_no
+"""
