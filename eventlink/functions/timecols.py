@@ -52,13 +52,21 @@ def parse_dmy_hm(c: Column | str) -> Column:
     return F.when(iso != c, iso.try_cast("timestamp_ntz"))
 
 
+def clock_parts(c: Column | str) -> Column:
+    """The digit groups of a clock text, as an array of strings."""
+    return _parts(F.btrim(_col(c)))
+
+
+def seconds_from_parts(c: Column | str, parts: Column) -> Column:
+    """Seconds after midnight from a clock text and its :func:`clock_parts`; null when invalid."""
+    h, m, s = _part(parts, 1), _part(parts, 2), _part(parts, 3)
+    ok = _col(c).rlike(_HMS) & (h < 24) & (m < 60) & (s < 60)
+    return F.when(ok, h * 3600 + m * 60 + s)
+
+
 def clock_seconds(c: Column | str) -> Column:
     """``H:MM:SS`` clock text to seconds after midnight (``INT``); null when invalid."""
-    c = _col(c)
-    p = _parts(F.btrim(c))
-    h, m, s = _part(p, 1), _part(p, 2), _part(p, 3)
-    ok = c.rlike(_HMS) & (h < 24) & (m < 60) & (s < 60)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    return seconds_from_parts(c, clock_parts(c))
 
 
 def date_from_filename(c: Column | str) -> Column:

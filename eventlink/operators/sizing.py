@@ -1,9 +1,12 @@
-"""Size-checked broadcast and lineage cuts.
-
-A side is broadcast only after its row count has been checked against a bound;
-above the bound the plain join is kept and Spark plans a shuffle join (with AQE
-able to split skewed partitions). Lineage is cut with reliable checkpoints in
-the folder the session names in ``spark.checkpoint.dir``.
+"""Broadcast bounds and lineage cuts.
+
+Only sides with a known bound are broadcast explicitly (one row per file, per
+day or per slice of line numbers; or a side whose row count is already known
+and below :data:`DEFAULT_BROADCAST_ROWS`). Sides whose size depends on the data
+are joined plainly: adaptive execution measures them at run time and
+broadcasts them only when they turn out small, otherwise it keeps the shuffle
+join and can split skewed partitions. Lineage is cut with reliable checkpoints
+in the folder the session names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -44,16 +47,6 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count runs on ``df`` itself, so pass a materialised (checkpointed) frame
-    to avoid computing it twice.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def first_row(df: DataFrame):
     """The single row of a one-row aggregate (metadata only)."""
     rows = df.take(1)

@@ -111,7 +111,8 @@ class LinkRun:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self.extract.typed()
+        # Materialised so later stages do not fuse with the wide typing stage.
+        return cut(self.extract.typed())
 
     @cached_property
     def arrivals_with_file(self) -> DataFrame:

@@ -18,8 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlink.functions.text import csv_cell, snake_case
-from eventlink.functions.timecols import clock_seconds, date_from_filename, parse_dmy, parse_dmy_hm
+from eventlink.functions.text import MISSING_PART, WHITESPACE, csv_cell, snake_case
+from eventlink.functions.timecols import (
+    clock_parts,
+    clock_seconds,
+    date_from_filename,
+    parse_dmy,
+    parse_dmy_hm,
+    seconds_from_parts,
+)
 from eventlink.operators.ordering import DEFAULT_SLICE_WIDTH, rank_within
 from eventlink.operators.sizing import DEFAULT_BROADCAST_ROWS, cut, first_row
 from eventlink.schema import EXTRACT_COLUMNS, EXTRACT_NAMES, HEADER_SEARCH_LINES, HEADER_SENTINEL
@@ -216,9 +223,24 @@ def raw_extract_cells(records: DataFrame, names: DataFrame, width: int) -> DataF
 
 
 def type_extract_cells(raw: DataFrame) -> DataFrame:
-    """Trims cells, reads empty and ``NA`` as null and casts each column to its type."""
+    """Trims cells, reads empty and ``NA`` as null and casts each column to its type.
+
+    Done in steps over named columns (trim, null-ify, split clock times, cast),
+    so every expression refers to the previous step's result instead of
+    repeating it; the plans and the generated code stay small.
+    """
     keep = [c for c in raw.columns if c not in set(EXTRACT_NAMES)]
-    return raw.select(*keep, *[typed_cell(csv_cell(F.col(n)), k).alias(n) for n, k in EXTRACT_COLUMNS])
+    trimmed = raw.select(*keep, *[F.btrim(F.col(n), F.lit(WHITESPACE)).alias(n) for n in EXTRACT_NAMES])
+    cleaned = trimmed.select(
+        *keep, *[F.when((F.col(n) != "") & (F.col(n) != MISSING_PART), F.col(n)).alias(n) for n in EXTRACT_NAMES]
+    )
+    clocks = [n for n, k in EXTRACT_COLUMNS if k == "clock"]
+    split = cleaned.select("*", *[clock_parts(F.col(n)).alias(f"_parts_{n}") for n in clocks])
+    out = []
+    for n, k in EXTRACT_COLUMNS:
+        col = seconds_from_parts(F.col(n), F.col(f"_parts_{n}")) if k == "clock" else typed_cell(F.col(n), k)
+        out.append(col.alias(n))
+    return split.select(*keep, *out)
 
 
 class ExtractBatch:
