@@ -89,9 +89,11 @@ def check_unique_candidate_key(candidates: DataFrame, key: str = "ambulance_prim
 
 def check_row_conservation(linked: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The linked output has exactly one row per clean arrival."""
-    out = linked.agg(F.count(F.lit(1)).alias("o"))
-    inp = arrivals.agg(F.count(F.lit(1)).alias("i"))
-    return _row(out.crossJoin(inp), "row_conservation", F.col("o"), F.col("i"), _equal)
+    tagged = linked.select(F.lit(1).alias("o"), F.lit(0).alias("i")).unionByName(
+        arrivals.select(F.lit(0).alias("o"), F.lit(1).alias("i"))
+    )
+    agg = tagged.agg(F.coalesce(F.sum("o"), F.lit(0)).alias("o"), F.coalesce(F.sum("i"), F.lit(0)).alias("i"))
+    return _row(agg, "row_conservation", F.col("o"), F.col("i"), _equal)
 
 
 def check_one_to_one(linked: DataFrame, right_id: str = "encntr_id") -> DataFrame:

@@ -59,16 +59,14 @@ def extract_column_report(spark: SparkSession, folder: str) -> DataFrame:
     batch = X.ExtractBatch(lines)
     names = batch.names
     expected = F.array(*[F.lit(n) for n in EXTRACT_NAMES])
-    union = names.select(F.explode("names").alias("n")).agg(F.count_distinct("n").alias("union_columns"))
+    union = names.select(F.explode("names").alias("n")).agg(F.count_distinct("n")).first()[0]
     per_file = names.select(
         "file_name",
         F.size("raw_names").cast("int").alias("n_columns"),
         F.filter(expected, lambda e: ~F.array_contains(F.col("names"), e)).alias("missing"),
         F.filter(F.col("names"), lambda n: ~F.array_contains(expected, n)).alias("unexpected"),
     )
-    return per_file.crossJoin(F.broadcast(union)).select(
-        "file_name", "n_columns", "missing", "unexpected", F.col("union_columns").cast("int")
-    )
+    return per_file.withColumn("union_columns", F.lit(union).cast("int"))
 
 
 def rebuild_event_timestamps(spark: SparkSession, folder: str) -> DataFrame:

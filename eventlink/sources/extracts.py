@@ -15,6 +15,7 @@ matched to columns by each file's own header.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,7 +140,7 @@ def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) ->
     # Two rows per multi-line record at most; persisted and summarised in one action.
     pairs = ranked.groupBy("file_name", F.floor((F.col("rank") - 1) / 2).alias("pair")).agg(
         F.min("line_no").alias("open_no"), F.max("line_no").alias("close_no"), F.count(F.lit(1)).alias("n")
-    ).persist()
+    ).persist(StorageLevel.DISK_ONLY)
     stats = first_row(
         pairs.agg(
             F.count(F.lit(1)).alias("pairs"),
@@ -257,8 +258,8 @@ class ExtractBatch:
         self.lines = lines
         self.slice_width = slice_width
         meta = with_header_names(header_lines(lines)).withColumn("file_date", date_from_filename("file_name"))
-        # One row per file: kept in memory (recomputed from the first lines if lost) and summarised at once.
-        self.meta = meta.persist()
+        # One row per file: kept on executor disk (recomputed from the first lines if lost), summarised at once.
+        self.meta = meta.persist(StorageLevel.DISK_ONLY)
         summary = first_row(
             self.meta.agg(
                 F.count(F.lit(1)).alias("files"),
