@@ -124,7 +124,7 @@ def header_names(lines: DataFrame) -> DataFrame:
     return h.select("file_name", "header_line_no", "raw_names", "names")
 
 
-def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -> DataFrame:
+def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH, held: list | None = None) -> DataFrame:
     """Joins physical lines into CSV records.
 
     ``body`` holds ``file_name, line_no, line`` for the lines after each header.
@@ -141,6 +141,8 @@ def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) ->
     pairs = ranked.groupBy("file_name", F.floor((F.col("rank") - 1) / 2).alias("pair")).agg(
         F.min("line_no").alias("open_no"), F.max("line_no").alias("close_no"), F.count(F.lit(1)).alias("n")
     ).persist(StorageLevel.DISK_ONLY)
+    if held is not None:
+        held.append(pairs)
     stats = first_row(
         pairs.agg(
             F.count(F.lit(1)).alias("pairs"),
@@ -260,6 +262,7 @@ class ExtractBatch:
         meta = with_header_names(header_lines(lines)).withColumn("file_date", date_from_filename("file_name"))
         # One row per file: kept on executor disk (recomputed from the first lines if lost), summarised at once.
         self.meta = meta.persist(StorageLevel.DISK_ONLY)
+        self._held = [self.meta]
         summary = first_row(
             self.meta.agg(
                 F.count(F.lit(1)).alias("files"),
@@ -283,6 +286,12 @@ class ExtractBatch:
             "file_name", "header_line_no", "raw_names", "names"
         )
 
+    def release(self) -> None:
+        """Drops the persisted per-file tables once every frame built from this batch has run."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
+
     def _small(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.n_files <= DEFAULT_BROADCAST_ROWS else df
 
@@ -297,7 +306,7 @@ class ExtractBatch:
 
     def records(self) -> DataFrame:
         """One row per CSV record: ``file_name, record_line_no, text``."""
-        return assemble_records(self.body(), self.slice_width)
+        return assemble_records(self.body(), self.slice_width, self._held)
 
     def raw_cells(self) -> DataFrame:
         return raw_extract_cells(self.records(), self.names, self.width)
