@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlink.config import AMBULANCE_MODE
 from eventlink.functions.text import composite_key, is_complete_key, parse_call_identifier
 from eventlink.functions.timecols import at_seconds, rollover_timestamp
+from eventlink.operators.ordering import rank_within
 from eventlink.schema import ARRIVAL_NAMES, CANDIDATE_NAMES, CLOCK_COLUMNS, EXTRACT_NAMES, TIMESTAMP_COLUMNS
 
 
@@ -85,12 +86,10 @@ def quarantine_duplicate_keys(df: DataFrame, key: str = "ambulance_primary_key",
     # Repeated keys are few; adaptive execution broadcasts them once their size is known.
     tagged = df.join(dups, key, "left")
     keep = tagged.where(F.col("_dup").isNull()).drop("_dup")
-    w = Window.partitionBy(key).orderBy(order)
-    renamed = (
-        tagged.where(F.col("_dup"))
-        .withColumn(key, F.concat(F.col(key), F.lit(" - dupe "), F.row_number().over(w).cast("string")))
-        .drop("_dup")
-    )
+    # Numbered in two levels (slices of the id range, then slice totals), so a key repeated on a large share
+    # of all rows is not one task.
+    numbered = rank_within(tagged.where(F.col("_dup")).drop("_dup"), [key], order, out="_n")
+    renamed = numbered.withColumn(key, F.concat(F.col(key), F.lit(" - dupe "), F.col("_n").cast("string"))).drop("_n")
     return keep.unionByName(renamed).select(*df.columns)
 
 
