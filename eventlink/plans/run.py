@@ -87,15 +87,11 @@ class LinkRun:
         self._files = files
         self.slice_width = slice_width
 
-    @cached_property
-    def all_files(self) -> DataFrame:
-        return cut(list_extract_files(self.lines))
-
     @cached_property
     def new_files(self) -> DataFrame:
         if self._files is not None:
             return cut(self._files.select("file_name", "file_date"))
-        return cut(select_new_files(self.all_files, self.target).select("file_name", "file_date"))
+        return cut(select_new_files(list_extract_files(self.lines), self.target).select("file_name", "file_date"))
 
     @cached_property
     def batch_names(self) -> list[str]:
