@@ -281,3 +281,18 @@ LINK_CASCADE_SQL = f"{_CHAIN}\nSELECT {_ARRIVAL_NAMES}, encntr_id, match_type, i
 UNLINKED_CANDIDATES_SQL = f"""{_CHAIN}
 SELECT {_CANDIDATE_NAMES} FROM candidates
 WHERE encntr_id NOT IN (SELECT encntr_id FROM cascade WHERE encntr_id IS NOT NULL)"""
+
+DETECT_HEADER_ROWS_SQL = f"""
+WITH head AS (
+  SELECT file_name, line_no,
+         list_transform(regexp_extract_all(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', ''),
+                                           '{_CELL}', 1), lambda x: {_unquote('x')}) AS cells
+  FROM extract_lines WHERE line_no <= 100
+)
+SELECT file_name,
+       MIN(CASE WHEN cells[1] || ' ' || cells[2] || ' ' || cells[3] = 'HOSPITAL_NAME CLINIC_ATTENDED AMB_CALL_NUMBER'
+                THEN line_no END) AS header_line_no,
+       MIN(CASE WHEN cells[1] || ' ' || cells[2] || ' ' || cells[3] = 'HOSPITAL_NAME CLINIC_ATTENDED AMB_CALL_NUMBER'
+                THEN line_no END) - 1 AS preamble_lines
+FROM head GROUP BY file_name
+"""
