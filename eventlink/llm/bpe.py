@@ -21,8 +21,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlink.llm.storage import in_small_batches
+from eventlink.llm.text_arrays import give_back_memory
+
 # How byte-level vocabularies split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -38,8 +41,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPLIT_PLAIN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 NOT_PLAIN = r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]"
 
-# Words and arcs remembered by each Python worker; older ones are worked out anew.
-REMEMBERED = 400_000
+# Words and arcs that a task remembers; older ones are worked out anew.
+REMEMBERED = 150_000
 
 
 def _byte_names() -> dict[str, int]:
@@ -61,11 +64,6 @@ class Automaton:
     whole: dict[str, int]  # texts that are one token wherever they occur
     unused: set[int]  # tokens that no encoding holds
 
-    @cached_property
-    def encoder(self) -> Encoder:
-        """Made once in each Python worker, so the words it remembers serve all tasks there."""
-        return Encoder(self)
-
     def has_arc(self, after: int, token: int, rule: int = 1 << 60) -> bool:
         """Whether ``token`` can follow ``after`` once the gadgets up to ``rule`` are in place."""
         while self.removed.get((after, token), rule + 1) > rule:
@@ -189,11 +187,14 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids")
     shared = df.sparkSession.sparkContext.broadcast(compile_merges(tokenizer))
 
     @F.arrow_udf(T.BinaryType())
-    def to_ids(texts: pa.Array) -> pa.Array:
-        encoder = shared.value.encoder
-        return pa.array([encoder.encode(x) if x else b"" for x in texts.to_pylist()], pa.binary())
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)  # one per task, so that what it remembers is freed with the task
+        for texts in batches:
+            yield pa.array([encoder.encode(x) if x else b"" for x in texts.to_pylist()], pa.binary())
+        del encoder
+        give_back_memory()
 
-    return df.withColumn(ids, to_ids(F.col(text)))
+    return in_small_batches(df).withColumn(ids, to_ids(F.col(text)))
 
 
 def decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -210,7 +211,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded
         rows = (np.frombuffer(x or b"", "<u4").tolist() for x in packed.to_pylist())
         return pa.array([b"".join(map(label, row)).decode("utf-8", "replace") for row in rows], pa.string())
 
-    return df.withColumn(text, to_text(F.col(ids)))
+    return in_small_batches(df).withColumn(text, to_text(F.col(ids)))
 
 
 def tokenised_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

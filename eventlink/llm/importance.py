@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlink.llm.storage import written
+from eventlink.llm.storage import in_small_batches, written
 from eventlink.llm.text_arrays import flat, pieces, shingles, with_columns, word_hashes, words
 
 # Words and word pairs have buckets of their own: pairs are so many that they would drown the words.
@@ -72,7 +72,7 @@ def fit_log_ratios(docs: DataFrame, key: str = "doc_id") -> np.ndarray:
     bucket at most. Ratios are shrunk by their sampling error, so buckets seen
     rarely say nothing.
     """
-    counts = docs.select("text", "target", _fold(key).alias("fold")).mapInArrow(_count, "fold long, bucket long, raw double, target double")
+    counts = in_small_batches(docs).select("text", "target", _fold(key).alias("fold")).mapInArrow(_count, "fold long, bucket long, raw double, target double")
     table = counts.groupBy("fold", "bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
     raw, target = np.zeros((2, 2, BUCKETS))
     place = 1 - table["fold"].to_numpy(), table["bucket"].to_numpy()

@@ -23,7 +23,7 @@ from eventlink.llm.text_arrays import flat, pieces, with_columns
 
 ORDER = 3
 # Whole texts counted per language, at most: the statistics settle long before.
-TEXTS_PER_LANGUAGE = 1_000
+TEXTS_PER_LANGUAGE = 300
 # Put before each text, so that its first bytes have a context too.
 START = "\n" * ORDER
 UNKNOWN = "und"
@@ -140,7 +140,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
 
     def judge(batch: pa.RecordBatch) -> list[pa.Array]:
         names, scores, rates = [], [], []
-        for piece in pieces(batch, text, 1_000_000):
+        for piece in pieces(batch, text):
             texts = piece.column(text)
             clear = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False) & bool(shared.value.languages)
             cost = code_lengths(shared.value, texts) if shared.value.languages else np.zeros((len(texts), 1))

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlink.llm.text_arrays import flat, mix, pieces
+from eventlink.llm.storage import in_small_batches
+from eventlink.llm.text_arrays import flat, give_back_memory, mix, pieces
 
 Q = 12
 # Edits allowed, as a share of an item's length.
@@ -156,8 +157,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_
                         [batch.column(key).take(pa.array(numbers, pa.int64())), pa.array([index.value.ids[i] for i in items_], pa.int64()),
                          pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(edits, pa.int64())],
                         [key, item_key, "start", "end", "edits"])
+            give_back_memory()
 
-        found = docs.select(key, text).mapInArrow(search, f"{key} long, {item_key} long, start long, end long, edits long")
+        found = in_small_batches(docs).select(key, text).mapInArrow(search, f"{key} long, {item_key} long, start long, end long, edits long")
         result = found if result is None else result.unionByName(found)
     return result
 

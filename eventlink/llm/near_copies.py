@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventlink.llm.components import components
 from eventlink.llm.storage import written
-from eventlink.llm.text_arrays import flat, mix, pieces, shingles, with_columns, word_hashes, words
+from eventlink.llm.text_arrays import flat, give_back_memory, mix, pieces, shingles, with_columns, word_hashes, words
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -182,6 +182,7 @@ def _verified_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 alike &= side[:, None] != side
             root = _roots(len(ids), *np.nonzero(alike))
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root]), pa.array(alike @ copies)], ["a", "b", "links"])
+    give_back_memory()
 
 
 def _dealt(df: DataFrame, size: str = "size") -> DataFrame:

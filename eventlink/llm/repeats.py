@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlink.llm.storage import written
-from eventlink.llm.text_arrays import flat, mix, pieces, with_columns
+from eventlink.llm.storage import in_small_batches, written
+from eventlink.llm.text_arrays import flat, give_back_memory, mix, pieces, with_columns
 
 LENGTH, GRAM = 100, 24
 STARTS = LENGTH - GRAM + 1  # positions in a string that can be its sampled one
@@ -104,7 +104,7 @@ def sample(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np.ndarra
 def _sample_texts(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            parts = [sample(*flat(p.column("text")), p.column("id").to_numpy()) for p in pieces(batch, "text", 8_000_000)]
+            parts = [sample(*flat(p.column("text")), p.column("id").to_numpy()) for p in pieces(batch, "text")]
             found = np.concatenate([np.zeros(0, SAMPLE), *parts])
             # only the first of equal contexts has to meet those of other batches
             found = found[np.lexsort((found["start"], found["doc"], found["context"], found["gram"]))]
@@ -116,6 +116,7 @@ def _sample_texts(buckets: int):
             names, at = np.unique(bucket[order], return_index=True)
             parts = np.split(found[order], at[1:]) if len(names) else []
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([x.tobytes() for x in parts], pa.binary())], ["bucket", "packed"])
+        give_back_memory()
 
     return run
 
@@ -178,7 +179,7 @@ def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text")
     texts = docs.select(F.col(key).alias("id"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(16, math.ceil(size / BUCKET_BYTES))
-    sampled = texts.mapInArrow(_sample_texts(buckets), "bucket long, packed binary")
+    sampled = in_small_batches(texts).mapInArrow(_sample_texts(buckets), "bucket long, packed binary")
     ranked = written(sampled.groupBy("bucket").applyInArrow(_rank, "id long, start long, end long, sampled long, gram long, open boolean"))
     wanted = ranked.filter("open").groupBy("id").agg(F.collect_list(F.struct("gram", "start", "end", "sampled")).alias("found"))
     contexts = wanted.join(texts, "id").mapInArrow(_contexts, "gram long, id long, start long, sampled long, context binary")

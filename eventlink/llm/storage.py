@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame
 
 from eventlink.operators.sizing import ensure_checkpoint_dir
 
+# Rows that a Python worker gets at a time.
+TEXTS_PER_BATCH = 1_000
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Returns ``df`` after making its session hand texts to Python in small batches, as long ones fill memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    return df
+
 
 def written(df: DataFrame) -> DataFrame:
     """Writes ``df`` as Parquet under the session's checkpoint folder and reads it back.

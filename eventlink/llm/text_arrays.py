@@ -6,6 +6,8 @@ starts, so the work per byte is done by numpy and no text is cut short.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,8 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from eventlink.llm.storage import in_small_batches
+
 # Texts are handled in groups of about this many bytes, to bound the arrays made for them.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -24,6 +28,13 @@ _WORD_BYTES = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system; Python workers live on after a task and share their machine."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -117,5 +128,6 @@ def with_columns(df: DataFrame, added: str, compute: Callable[[pa.RecordBatch],
         for batch in batches:
             columns = [batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays([*columns, *compute(batch)], [*names, *new.fieldNames()])
+        give_back_memory()
 
-    return df.mapInArrow(add, T.StructType(kept + new.fields))
+    return in_small_batches(df).mapInArrow(add, T.StructType(kept + new.fields))
