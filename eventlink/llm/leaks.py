@@ -73,15 +73,16 @@ def index_items(ids: list, texts: list[str | None]) -> ItemIndex:
     return ItemIndex(ids, [x.tobytes() for x in plain], edits, size + 1 - (edits + 1) * Q, unique, np.append(first, len(order)), item[order], position[order], known)
 
 
-def align(item: bytes, text: bytes, free_start: bool = True) -> tuple[int, int]:
+def align(item: bytes, text: bytes, lead: int | None = None) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into a part of ``text``, and where the part ends.
 
-    Only diagonals from 0 to ``len(text) - len(item)`` are looked at. Unless
-    ``free_start``, the part begins at 0.
+    Only diagonals from 0 to ``len(text) - len(item)`` are looked at. With
+    ``lead``, the text has so many filling bytes first and the part begins right
+    after them.
     """
     pattern, line = np.frombuffer(item, np.uint8), np.frombuffer(text, np.uint8)
     steps = np.arange(len(line) - len(pattern) + 1)
-    cost = np.zeros(len(steps), np.int64) if free_start else steps.copy()
+    cost = np.zeros(len(steps), np.int64) if lead is None else np.maximum(0, steps - lead)
     for j, char in enumerate(pattern):
         moved = cost + (line[j : j + len(steps)] != char)
         moved[:-1] = np.minimum(moved[:-1], cost[1:] + 1)
@@ -125,13 +126,14 @@ def _search(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> Iterator
         if exact >= 0:
             yield number, i, start + exact, start + exact + len(item_text), 0
             continue
-        padded = region + b"\0" * max(0, len(item_text) - len(region))
-        cost, stop = align(item_text, padded)
+        margin = b"\0" * edits  # lets an occurrence lack characters at either end of the region
+        cost, stop = align(item_text, margin + region + margin + b"\0" * max(0, len(item_text) - len(region)))
         if cost <= edits:
-            stop = min(stop, len(region))
-            back = padded[max(0, stop - len(item_text) - edits) : stop][::-1]
-            back += b"\0" * max(0, len(item_text) + edits - len(back))
-            yield number, i, start + stop - min(stop, align(item_text[::-1], back, False)[1]), start + stop, cost
+            stop = min(stop - edits, len(region))
+            back = margin + region[:stop][::-1][: len(item_text) + edits]
+            back += b"\0" * max(0, len(item_text) + 2 * edits - len(back))
+            size = align(item_text[::-1], back, edits)[1] - edits
+            yield number, i, start + stop - min(stop, size), start + stop, cost
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_key: str = "item_id", text: str = "text") -> DataFrame:
