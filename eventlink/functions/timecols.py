@@ -8,6 +8,8 @@ calendar fields, never ``unix_timestamp`` or ``timestampdiff``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(value: dt.datetime | None) -> Column:
+    """A Python wall-clock time as a literal that no session time zone shifts."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def start_of_hour(ts: Column | str) -> Column:
+    """The wall-clock hour that a timestamp lies in."""
+    c = _col(ts).cast("timestamp_ntz")
+    return c.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(c))
+
+
 def _parts(c: Column) -> Column:
     # Runs of non-digits become one space, so the split below is a plain one-character split.
     return F.split(F.regexp_replace(c, "[^0-9]+", " "), " ")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlink.functions.text import is_complete_key
+from eventlink.functions.timecols import wall_clock
 
 GATE_ORDER = [
     "source_volume",
@@ -55,7 +56,7 @@ def check_source_volume(attendances: DataFrame, as_of: dt.date, minimum: int, ts
     lo = dt.datetime.combine(as_of - dt.timedelta(days=1), dt.time())
     hi = dt.datetime.combine(as_of, dt.time())
     c = F.col(ts)
-    day = attendances.where((c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz")))
+    day = attendances.where((c >= wall_clock(lo)) & (c < wall_clock(hi)))
     agg = day.agg(F.count(F.lit(1)).alias("n"))
     return _row(agg, "source_volume", F.col("n"), F.lit(minimum), lambda o, e: o >= e)
 

@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlink.functions.timecols import abs_gap_seconds, time_bucket
+from eventlink.functions.timecols import abs_gap_seconds, time_bucket, wall_clock
 from eventlink.operators.sizing import cut
 
 GAP = "gap_seconds"
@@ -209,5 +209,5 @@ def assemble_cascade(arrivals: DataFrame, tier_pairs: dict[str, DataFrame], impo
         *arrivals.columns,
         F.col("encntr_id").cast("bigint").alias("encntr_id"),
         F.coalesce(F.col("match_type"), F.lit(LABEL_UNMATCHED)).alias("match_type"),
-        F.lit(import_time).cast("timestamp_ntz").alias("import_datetime"),
+        wall_clock(import_time).alias("import_datetime"),
     )

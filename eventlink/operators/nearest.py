@@ -43,7 +43,7 @@ def nearest_any_distance(
     )
     found: DataFrame | None = None
     if right.isEmpty() or left.isEmpty():
-        return left.select(key, F.lit(None).cast("double").alias(GAP), *[F.lit(None).alias(p) for p in payload]).limit(0)
+        return left.select(key, F.lit(None).cast("double").alias(GAP), *[F.lit(None).cast(right.schema[p].dataType).alias(p) for p in payload]).limit(0)
     span = span_row["span"] or 0.0
     radius = start_radius
     while True:

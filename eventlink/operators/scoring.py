@@ -26,11 +26,9 @@ from pyspark.sql import functions as F
 from eventlink.functions.timecols import signed_gap_seconds
 from eventlink.operators.linkage import GAP, NEAR_TIME_TOLERANCE
 
-FEATURES = ["abs_gap", "signed_gap", "vehicle_agree", "call_agree", "has_identifier", "main_trust", "ambulance_mode"]
-
-
-def _agree(a: Column, b: Column) -> Column:
-    return F.coalesce((a == b).cast("double"), F.lit(0.0))
+# Agreement of identifiers is left out: training links were found by it, and the
+# pairs to be scored have none.
+FEATURES = ["abs_gap", "signed_gap", "main_trust", "ambulance_mode"]
 
 
 def pair_features(pairs: DataFrame, main_trust: str) -> DataFrame:
@@ -40,9 +38,6 @@ def pair_features(pairs: DataFrame, main_trust: str) -> DataFrame:
         {
             "abs_gap": F.abs(signed),
             "signed_gap": signed,
-            "vehicle_agree": _agree(F.col("vehicle_callsign"), F.col("cleaned_vehicle_id")),
-            "call_agree": _agree(F.col("amb_call_number"), F.col("cleaned_call_id")),
-            "has_identifier": F.col("ambulance_id_original").isNotNull().cast("double"),
             "main_trust": F.coalesce((F.col("conveying_ambulance_trust") == main_trust).cast("double"), F.lit(0.0)),
             "ambulance_mode": F.coalesce((F.col("arrival_mode_mnemonic") == "Ambulance").cast("double"), F.lit(0.0)),
         }

@@ -1,8 +1,7 @@
 """Broadcast bounds and lineage cuts.
 
 Only sides with a known bound are broadcast explicitly (one row per file, per
-day or per slice of line numbers; or a side whose row count is already known
-and below :data:`DEFAULT_BROADCAST_ROWS`). Sides whose size depends on the data
+day or per slice of line numbers). Sides whose size depends on the data
 are joined plainly: adaptive execution measures them at run time and
 broadcasts them only when they turn out small, otherwise it keeps the shuffle
 join and can split skewed partitions. Lineage is cut with reliable checkpoints
@@ -14,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count broadcast to every executor without a shuffle.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 # Folder under the warehouse used for checkpoints when the session names none.
 FALLBACK_CHECKPOINT_FOLDER = "_eventlink_checkpoints"
 

@@ -114,7 +114,7 @@ def daily_run(
     except RunStopped:
         raise
     except Exception as exc:
-        audit.append(run_id, "aborted", f"error: {type(exc).__name__}: {exc}"[:500])
+        audit.append(run_id, "aborted", f"error: {type(exc).__name__}: {exc}")
         raise
 
 
@@ -231,7 +231,7 @@ def replay_twice_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     bounds = files.agg(F.min("file_modified").alias("lo"), F.max("file_modified").alias("hi")).first()
     base = default_params(lines)
     for t in schedule_times(bounds["lo"], bounds["hi"]):
-        landed = files.where(F.col("file_modified") <= F.lit(t).cast("timestamp_ntz"))
+        landed = files.where(F.col("file_modified") <= wall_clock(t))
         from eventlink.plans.run import select_new_files
 
         new = select_new_files(landed, store.current()).select("file_name", "file_date")
@@ -247,7 +247,7 @@ def linked_after_daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def handover_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival date of the target: arrivals, handovers, mean and maximum delay, counts over 30 and 60 minutes."""
-    from eventlink.functions.timecols import minutes_between
+    from eventlink.functions.timecols import minutes_between, wall_clock
 
     t = linked_after_daily_run(spark, folder)
     delay = minutes_between("date_time_of_handover", "date_time_at_hospital")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from eventlink.config import AMBULANCE_MODE, DEFAULT_SITE, DEFAULT_VOLUME_MINIMUM
 from eventlink.functions.text import composite_key, is_complete_key, normalize_trust_name, parse_call_identifier
-from eventlink.functions.timecols import abs_gap_seconds, minutes_between, signed_gap_seconds, time_bucket
+from eventlink.functions.timecols import abs_gap_seconds, minutes_between, signed_gap_seconds, start_of_hour, time_bucket
 from eventlink.operators.linkage import NEAR_TIME_TOLERANCE
 from eventlink.operators.prepare import clean_site_arrivals, evidence_filter, rebuild_timestamps
 from eventlink.operators.sizing import cut
 from eventlink.plans.common import attendances_of, lines_of, open_run, target_of
 from eventlink.schema import EXTRACT_NAMES
-from eventlink.sources.extracts import read_extract_records
+from eventlink.sources.extracts import list_extract_files, read_extract_records
 from eventlink.sources.tables import attendances_snake, load_table
 
 # Rank error of approximate quantiles: 1 / accuracy of percentile_approx.
@@ -145,7 +145,7 @@ def parse_run_log(spark: SparkSession, folder: str) -> DataFrame:
     parts = log.select(
         "line_no",
         F.split_part("line", F.lit(" | "), F.lit(1)).try_cast("timestamp_ntz").alias("at"),
-        F.regexp_replace(F.split_part("line", F.lit(" | "), F.lit(2)), r"^\s+|\s+$", "").alias("msg"),
+        F.regexp_extract("line", r"(?s)^.*? \|\s+(.*?)\s*$", 1).alias("msg"),
     )
     is_start = F.col("msg") == "started"
     # The log is small and does not grow with the data, so one ordered window is fine.
@@ -161,7 +161,7 @@ def parse_run_log(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.col("msg"))
     )
     reason = F.when(
-        F.col("msg").startswith("aborted: "), F.regexp_replace(F.substring_index("msg", "aborted: ", -1), r"^\s+|\s+$", "")
+        F.col("msg").startswith("aborted: "), F.regexp_extract("msg", r"(?s)^aborted: \s*(.*)$", 1)
     )
     return out.select("started_at", "ended_at", status.alias("status"), reason.alias("reason"))
 
@@ -270,14 +270,14 @@ def hourly_arrival_vs_checkin(spark: SparkSession, folder: str, site: str = DEFA
     latest = site_rows.groupBy("primary_key").agg(
         F.max(F.struct("file_modified", "file_name", "record_line_no", "date_time_at_hospital")).alias("m")
     )
-    arrivals = latest.select(F.date_trunc("hour", F.col("m.date_time_at_hospital")).alias("hour_start")).where(
+    arrivals = latest.select(start_of_hour("m.date_time_at_hospital").alias("hour_start")).where(
         F.col("hour_start").isNotNull()
     )
     arr_counts = arrivals.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_arrivals"))
     att = attendances_of(spark, folder).where(
         (F.col("Arrival_Mode_Mnemonic") == AMBULANCE_MODE) & F.col("CheckInDateTime").isNotNull()
     )
-    chk = att.groupBy(F.date_trunc("hour", F.col("CheckInDateTime").cast("timestamp_ntz")).alias("hour_start")).agg(
+    chk = att.groupBy(start_of_hour("CheckInDateTime").alias("hour_start")).agg(
         F.count_distinct("ENCNTR_ID").alias("n_checkins")
     )
     out = arr_counts.join(chk, "hour_start", "full")
@@ -294,7 +294,8 @@ def resend_file_diff(spark: SparkSession, folder: str) -> DataFrame:
     keyed = recs.withColumn("vehicle_callsign", F.upper("vehicle_callsign")).withColumn(
         "primary_key", composite_key("amb_call_number", "vehicle_callsign")
     )
-    files = keyed.select("file_name", "file_date", "file_modified").distinct()
+    # a delivered file counts even if no record can be read from it
+    files = list_extract_files(lines_of(spark, folder)).select("file_name", "file_date", "file_modified")
     w = Window.partitionBy("file_date").orderBy("file_modified", "file_name")
     pairs = files.withColumn("prev_file", F.lag("file_name").over(w)).where(F.col("prev_file").isNotNull())
     pairs = cut(pairs.select("file_name", "prev_file"))

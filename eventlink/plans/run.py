@@ -3,8 +3,8 @@
 :class:`LinkRun` builds every intermediate of a run lazily and materialises the
 ones that are reused (the batch's records, the clean arrivals, the candidates
 and each tier's pairs) in the checkpoint folder, so later steps and the gates
-read short plans. Only metadata reaches the Python driver: the batch's file
-names, the two window bounds, the header width and the gate rows.
+read short plans. Only metadata reaches the Python driver: the first and last
+file name, the two window bounds, the header width and the gate rows.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ from eventlink.sources.extracts import ExtractBatch, list_extract_files
 from eventlink.sources.tables import scan_time_window
 from eventlink.schema import CANDIDATE_NAMES
 
-# Up to this many batch files are selected with a pushed-down IN filter; more use a join.
-MAX_LISTED_FILES = 5_000
 
 
 def loaded_dates(target: DataFrame) -> DataFrame:
@@ -47,11 +45,10 @@ def select_new_files(files: DataFrame, target: DataFrame) -> DataFrame:
     return files.join(dates, files["file_date"] == dates["date_at_hospital"], "left_anti")
 
 
-def files_of(lines: DataFrame, files: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """The lines of the given files, filtered at the scan when the list is short."""
-    if names is not None and len(names) <= MAX_LISTED_FILES:
-        return lines.where(F.col("file_name").isin(names))
-    return lines.join(files.select("file_name"), "file_name", "left_semi")
+def files_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the given files. The range of their names is filtered at the scan."""
+    ends = files.agg(F.min("file_name"), F.max("file_name")).first()
+    return lines.where(F.col("file_name").between(*ends)).join(files.select("file_name"), "file_name", "left_semi")
 
 
 def padded_bounds(files: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
@@ -93,13 +90,9 @@ class LinkRun:
             return cut(self._files.select("file_name", "file_date"))
         return cut(select_new_files(list_extract_files(self.lines), self.target).select("file_name", "file_date"))
 
-    @cached_property
-    def batch_names(self) -> list[str]:
-        return sorted(r["file_name"] for r in self.new_files.select("file_name").collect())
-
     @cached_property
     def batch_lines(self) -> DataFrame:
-        return files_of(self.lines, self.new_files, self.batch_names)
+        return files_of(self.lines, self.new_files)
 
     @cached_property
     def extract(self) -> ExtractBatch:

@@ -29,7 +29,7 @@ from eventlink.functions.timecols import (
     seconds_from_parts,
 )
 from eventlink.operators.ordering import DEFAULT_SLICE_WIDTH, rank_within
-from eventlink.operators.sizing import DEFAULT_BROADCAST_ROWS, cut, first_row
+from eventlink.operators.sizing import cut, first_row
 from eventlink.schema import EXTRACT_COLUMNS, EXTRACT_NAMES, HEADER_SEARCH_LINES, HEADER_SENTINEL
 
 # Splits a CSV line on commas that lie outside double quotes.
@@ -147,13 +147,11 @@ def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH, he
         pairs.agg(
             F.count(F.lit(1)).alias("pairs"),
             F.count(F.when(F.col("n") == 1, 1)).alias("unclosed"),
-            F.sum(F.col("close_no") - F.col("open_no") + 1).alias("span_lines"),
         )
     )
     if not stats["pairs"]:
         single = body.select("file_name", F.col("line_no").alias("record_line_no"), F.col("line").alias("text"))
         return single.where(F.trim("text") != "")
-    span_lines = stats["span_lines"]
     if stats["unclosed"]:
         # An unclosed quote runs to the end of its file.
         last = body.groupBy("file_name").agg(F.max("line_no").alias("last_no"))
@@ -164,14 +162,11 @@ def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH, he
                 F.when(F.col("n") == 1, F.col("last_no")).otherwise(F.col("close_no")).alias("close_no"),
             )
         )
-        span_lines = None
     spans = pairs.select(
         "file_name",
         F.col("open_no").alias("record_line_no"),
         F.explode(F.sequence("open_no", "close_no")).alias("line_no"),
     )
-    if span_lines is not None and span_lines <= DEFAULT_BROADCAST_ROWS:
-        spans = F.broadcast(spans)
     tagged = body.join(spans, ["file_name", "line_no"], "left")
     single = tagged.where(F.col("record_line_no").isNull()).select(
         "file_name", F.col("line_no").alias("record_line_no"), F.col("line").alias("text")
@@ -185,6 +180,10 @@ def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH, he
     return single.unionByName(multi).where(F.trim("text") != "")
 
 
+# A cast alone would also accept a type letter after the digits, as in 15d.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def typed_cell(cell: Column, kind: str) -> Column:
     """A cleaned cell cast to the column kind of :data:`EXTRACT_COLUMNS`; null when unparsable."""
     if kind == "string":
@@ -195,7 +194,7 @@ def typed_cell(cell: Column, kind: str) -> Column:
         return clock_seconds(cell)
     if kind == "datetime":
         return parse_dmy_hm(cell)
-    return cell.try_cast(kind)
+    return F.when(cell.rlike(NUMBER), cell.try_cast(kind))
 
 
 def column_positions(names: Column) -> Column:
@@ -251,7 +250,7 @@ class ExtractBatch:
 
     One aggregation over the first lines of each file gives the per-file
     metadata (landing time, header line and column names); it is materialised
-    once and, having one row per file, broadcast to the joins that need it.
+    once and has one row per file.
     Construction fails, naming the files, when a file has no date in its name
     or no header in its first lines.
     """
@@ -265,7 +264,6 @@ class ExtractBatch:
         self._held = [self.meta]
         summary = first_row(
             self.meta.agg(
-                F.count(F.lit(1)).alias("files"),
                 F.max(F.size("names")).alias("width"),
                 F.sort_array(F.collect_list(F.when(F.col("file_date").isNull(), F.col("file_name")))).alias("undated"),
                 F.sort_array(F.collect_list(F.when(F.col("header_line_no").isNull(), F.col("file_name")))).alias(
@@ -273,7 +271,6 @@ class ExtractBatch:
                 ),
             )
         )
-        self.n_files = summary["files"]
         self.width = summary["width"] or 1
         if check and summary["undated"]:
             raise ExtractError(f"extract file names carry no yyyy-mm-dd date: {list(summary['undated'])}")
@@ -292,12 +289,9 @@ class ExtractBatch:
             df.unpersist()
         self._held.clear()
 
-    def _small(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.n_files <= DEFAULT_BROADCAST_ROWS else df
-
     def body(self) -> DataFrame:
         """The physical lines after each file's header, cleaned."""
-        hdr = self._small(self.headers.select("file_name", "header_line_no"))
+        hdr = self.headers.select("file_name", "header_line_no")
         return (
             self.lines.join(hdr, "file_name")
             .where(F.col("line_no") > F.col("header_line_no"))
@@ -313,7 +307,7 @@ class ExtractBatch:
 
     def typed(self) -> DataFrame:
         """Typed records with ``file_name, file_date, file_modified, record_line_no`` and the 34 columns."""
-        meta = self._small(self.headers.select("file_name", "file_date", "file_modified"))
+        meta = self.headers.select("file_name", "file_date", "file_modified")
         return type_extract_cells(self.raw_cells()).join(meta, "file_name")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlink.functions.text import snake_case_name
+from eventlink.functions.timecols import wall_clock
 from eventlink.schema import ATTENDANCE_RAW_COLUMNS, LINKED_NAMES
 
 
@@ -32,7 +33,7 @@ def scan_time_window(attendances: DataFrame, lo: dt.datetime | None, hi: dt.date
         df = df.where(F.lit(False))
     else:
         ts = F.col("CheckInDateTime")
-        df = df.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts <= F.lit(hi).cast("timestamp_ntz")))
+        df = df.where((ts >= wall_clock(lo)) & (ts <= wall_clock(hi)))
     out = snake_case_columns(df)
     return out.withColumn("check_in_date_time", F.col("check_in_date_time").cast("timestamp_ntz")).withColumn(
         "check_out_date_time", F.col("check_out_date_time").cast("timestamp_ntz")

@@ -27,6 +27,7 @@ def test_window_and_file_filters_reach_the_scan(spark, small):
     text = plan(scan_time_window(att, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 5)))
     assert "PushedFilters: [IsNotNull(CheckInDateTime), GreaterThanOrEqual(CheckInDateTime" in text
     lines = spark.read.parquet(os.path.join(small, "extract_lines.parquet"))
-    text = plan(files_of(lines, None, ["2024-01-05_arrivals_mds_b000.csv"]).select("line"))
-    assert "PushedFilters: [In(file_name" in text or "PushedFilters: [IsNotNull(file_name), EqualTo(file_name" in text
+    files = lines.where("file_name LIKE '2024-01-05%'").select("file_name").distinct()
+    text = plan(files_of(lines, files).select("line"))
+    assert "PushedFilters: [IsNotNull(file_name), GreaterThanOrEqual(file_name" in text
     assert "ReadSchema: struct<file_name:string,line:string>" in text
