@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 
+from eventlink.llm.storage import written
 from eventlink.operators.sizing import ensure_checkpoint_dir
 
 # Columns that come from headers, with the header's name.
@@ -198,11 +199,12 @@ def as_records(pages: DataFrame, payload: Column, digest: Column) -> DataFrame:
     the response. Only ids and digests are grouped, so a payload that very many
     pages share gathers no texts.
     """
-    full = pages.select("page_id", "url", payload.alias("payload")).withColumns({"digest": digest, "size": F.octet_length("payload")})
-    short = full.filter(F.col("size") >= SHORTEST_REVISIT).select("page_id", "digest")
-    first = short.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    revisits = short.join(first, "digest").filter("page_id != first").select("page_id", "first")
-    return full.join(revisits, "page_id", "left").select(
+    full = pages.select("page_id", "url", payload.alias("payload"))
+    digests = written(full.select("page_id", digest.alias("digest"), F.octet_length("payload").alias("size")))
+    long = digests.filter(F.col("size") >= SHORTEST_REVISIT).select("page_id", "digest")
+    first = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    revisits = long.join(first, "digest").filter("page_id != first").select("page_id", "first")
+    return full.join(digests.join(revisits, "page_id", "left"), "page_id").select(
         F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
         _record_id("page_id").alias("record_id"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
