@@ -8,7 +8,7 @@ file_modified, line_no, line)``; :mod:`eventlink.sources.files` produces the sam
 table from a folder of files.
 
 Everything is distributed: the header search reads only the first lines of
-each file, records that span lines are found from quote parity without
+each file, records that span lines are found from the quotes of each line without
 sending a whole file to one task, and cells are split by ``from_csv`` and
 matched to columns by each file's own header.
 """
@@ -16,7 +16,7 @@ matched to columns by each file's own header.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlink.functions.text import MISSING_PART, WHITESPACE, csv_cell, snake_case
@@ -124,19 +124,77 @@ def header_names(lines: DataFrame) -> DataFrame:
     return h.select("file_name", "header_line_no", "raw_names", "names")
 
 
+# A whole cell with the comma after it. A quote opens a cell only as its first character.
+_WHOLE_CELL = r'\G(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+|),'
+_OPEN_CELL = r'^"[^"]*+(?:""[^"]*+)*+\z'
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    return F.regexp_replace(line, _WHOLE_CELL, "").rlike(_OPEN_CELL)
+
+
+def _followed(df: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Adds ``flips`` and ``fixed``: what the rows up to each one, in order, make of a state.
+
+    Each row either sets the state to ``sets`` (0 or 1) or, where that is null,
+    turns it over if ``turns`` is 1. The state after a row is ``fixed``, or the
+    state before the group where ``fixed`` is null, turned over ``flips`` times.
+    """
+    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    flips = df.withColumn("flips", F.sum("turns").over(so_far))
+    return flips.withColumn("fixed", F.last((F.col("sets") + F.col("flips")) % 2, ignorenulls=True).over(so_far))
+
+
+def quote_edges(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -> DataFrame:
+    """The lines (``file_name, line_no``) at which a cell that spans lines opens or closes, by turns.
+
+    Whether a line ends inside quotes depends on whether it starts inside, so
+    both cases are worked out for each line. They are then followed in line
+    order, first within slices of line numbers and then over whole slices, so
+    that no file has to fit one task.
+    """
+    outside = ends_in_quotes(F.col("line")).cast("int")
+    inside = ends_in_quotes(F.concat(F.lit('"'), F.col("line"))).cast("int")
+    quoted = body.where(F.contains("line", F.lit('"'))).select("file_name", "line_no", outside.alias("a"), inside.alias("b"))
+    steps = quoted.where("a = 1 OR b = 0").select(
+        "file_name",
+        "line_no",
+        F.floor(F.col("line_no") / slice_width).alias("slice"),
+        F.when(F.col("a") == F.col("b"), F.col("a")).alias("sets"),
+        (F.col("a") > F.col("b")).cast("int").alias("turns"),
+    )
+    local = _followed(steps, ["file_name", "slice"], "line_no")
+    ends = local.groupBy("file_name", "slice").agg(F.max_by(F.struct("fixed", "flips"), "line_no").alias("end"))
+    whole = ends.select(
+        "file_name",
+        "slice",
+        ((F.col("end.fixed") + F.col("end.flips")) % 2).alias("sets"),
+        F.when(F.col("end.fixed").isNull(), F.col("end.flips") % 2).otherwise(0).alias("turns"),
+    )
+    after = (F.coalesce("fixed", F.lit(0)) + F.col("flips")) % 2
+    in_order = Window.partitionBy("file_name").orderBy("slice")
+    entries = _followed(whole, ["file_name"], "slice").select(
+        "file_name", "slice", F.lag(after, 1, 0).over(in_order).alias("entry")
+    )
+    states = local.join(entries, ["file_name", "slice"]).withColumn(
+        "after", (F.coalesce("fixed", "entry") + F.col("flips")) % 2
+    )
+    before = F.coalesce(F.lag("after").over(Window.partitionBy("file_name", "slice").orderBy("line_no")), F.col("entry"))
+    return states.withColumn("before", before).where("before != after").select("file_name", "line_no")
+
+
 def assemble_records(body: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH, held: list | None = None) -> DataFrame:
     """Joins physical lines into CSV records.
 
     ``body`` holds ``file_name, line_no, line`` for the lines after each header.
-    A line with an odd number of double quotes opens or closes a quoted cell;
-    pairing those lines in order gives the spans of records that cross line
-    ends. Only the lines of such spans are regrouped; all other lines are
-    records as they are. Blank records are dropped. Returns ``file_name,
-    record_line_no, text``.
+    The lines where quoted cells open and close across line ends, paired in
+    order, give the spans of records. Only the lines of such spans are
+    regrouped; all other lines are records as they are. A quote that never
+    closes runs to the end of its file. Blank records are dropped. Returns
+    ``file_name, record_line_no, text``.
     """
-    quotes = F.length("line") - F.length(F.translate(F.col("line"), '"', ""))
-    odd = body.where(quotes % 2 == 1).select("file_name", "line_no")
-    ranked = rank_within(odd, ["file_name"], "line_no", slice_width)
+    ranked = rank_within(quote_edges(body, slice_width), ["file_name"], "line_no", slice_width)
     # Two rows per multi-line record at most; persisted and summarised in one action.
     pairs = ranked.groupBy("file_name", F.floor((F.col("rank") - 1) / 2).alias("pair")).agg(
         F.min("line_no").alias("open_no"), F.max("line_no").alias("close_no"), F.count(F.lit(1)).alias("n")

@@ -155,5 +155,44 @@ def test_reader_matches_python_csv(spark, data_dir, scale):
     assert sorted((tuple(r) for r in got.collect()), key=repr) == expected
 
 
+# Made-up free text with quotes in odd places; each file is read on its own.
+ODD_QUOTES = {
+    "stray": ['cut 5" deep', "plain", 'ended"', '6" by 7"'],
+    "over lines": ['"first', 'second ""quoted""', 'third"', "plain", '5" deep', '"x', '', 'y"', "plain"],
+    "commas": ['"a, b"', '"a, b', 'c, d"', 'e" f', "plain"],
+    "unclosed": ["plain", '"never closed', "one more", "end"],
+}
+
+
+@pytest.mark.parametrize("slice_width", [2, 1_000_000])
+def test_records_with_odd_quotes_match_python_csv(spark, slice_width):
+    start = "Site A,ED,1,"
+    files = {}
+    for name, texts in ODD_QUOTES.items():
+        files[name] = []
+        for text in texts:
+            files[name].append(text if files[name] and _open(files[name]) else start + text)
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    body = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {(r["file_name"], r["record_line_no"]): r["text"] for r in X.assemble_records(body, slice_width).collect()}
+    for name, lines in files.items():
+        expected = [r for r in csv.reader(io.StringIO("\n".join(lines))) if r]
+        texts = [text for (file, _), text in sorted(got.items()) if file == name]
+        assert [next(csv.reader(io.StringIO(t))) for t in texts] == expected
+
+
+def _open(lines: list[str]) -> bool:
+    """Whether a quoted cell is still open after these lines: a further line then joins the last record."""
+    text = "\n".join(lines)
+    return len(list(csv.reader(io.StringIO(text + "\nx")))) == len(list(csv.reader(io.StringIO(text))))
+
+
+def test_stray_quote_keeps_every_record(spark):
+    rows = [record("1", "A1", 'cut 5" deep'), record("2", "A2"), record("3", "A3", "x")]
+    lines = [",".join(HEADER)] + [",".join(r[h].replace(",", "") for h in HEADER) for r in rows]
+    got = X.read_extract_records(lines_frame(spark, {"2024-03-01.csv": lines})).collect()
+    assert {r["amb_call_number"]: r["late_turnaround_reason"] for r in got} == {"1": 'cut 5" deep', "2": None, "3": "x"}
+
+
 def test_expected_names_are_snake_case():
     assert [snake_case_name(h) for h in HEADER] == EXTRACT_NAMES
