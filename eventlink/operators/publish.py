@@ -141,7 +141,8 @@ class AuditLog:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path)
 
-
-def stamp(df: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Sets ``import_datetime`` of every row to ``run_time``."""
-    return df.withColumn("import_datetime", F.lit(run_time).cast("timestamp_ntz"))
+    def interrupted(self) -> bool:
+        """Whether the last run started but neither finished nor aborted."""
+        last = self.read().groupBy("run_id").agg(F.max("event_time").alias("at"), F.count_if(F.col("status") != "started").alias("ends"))
+        row = last.agg(F.max_by("ends", "at")).first()
+        return row[0] == 0

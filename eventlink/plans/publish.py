@@ -86,8 +86,12 @@ def daily_run(
     spark = lines.sparkSession
     audit = AuditLog(spark, where.audit)
     run_id = run_id or f"run-{params.run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    interrupted = audit.interrupted()
     audit.append(run_id, "started")
     try:
+        if interrupted and store.versions():
+            # The last run may have stopped between the upsert and the snapshot.
+            snapshot(store.current(), where.backup)
         run = LinkRun(lines, attendances, store.current(), params, files=files)
         first = G.report(
             [G.check_source_volume(attendances, params.as_of, params.volume_minimum), G.check_new_input(run.new_files)]
