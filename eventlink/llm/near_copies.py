@@ -149,6 +149,7 @@ def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         root = _roots(len(table), np.concatenate(lefts), np.concatenate(rights))
         linked = root != np.arange(len(table))
         yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
+    give_back_memory()
 
 
 def _verified_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -133,6 +133,7 @@ def _rank(table: pa.Table) -> pa.Table:
     shared[1:-1] = single["gram"][1:] == single["gram"][:-1]
     open_ = single[shared[1:] | shared[:-1]]
     both = np.concatenate([repeated, open_])
+    give_back_memory()
     return pa.table({
         "id": both["doc"], "start": both["start"].astype(np.int64), "end": both["start"].astype(np.int64) + both["more"] + LENGTH,
         "sampled": both["start"].astype(np.int64) + both["before"], "gram": both["gram"].view(np.int64), "open": np.arange(len(both)) >= len(repeated)})
@@ -144,6 +145,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(g, i, s, p, text[s:e]) for i, text, found in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "found")), strict=True) for g, s, e, p in (r.values() for r in found)]
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())], ["gram", "id", "start", "sampled", "context"])
+    give_back_memory()
 
 
 def _repeated_strings(table: pa.Table) -> pa.Table:
@@ -167,7 +169,10 @@ def _repeated_strings(table: pa.Table) -> pa.Table:
     new[1:] = (ids[found][1:] != ids[found][:-1]) | (start[found][1:] > start[found][:-1] + 1)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(found)) - 1 if len(found) else first
-    return pa.table({"id": ids[found[first]], "start": start[found[first]], "end": start[found[last]] + LENGTH})
+    stretches = pa.table({"id": ids[found[first]], "start": start[found[first]], "end": start[found[last]] + LENGTH})
+    del data, row, step, at, sums, down, ids, gram, start, ahead, code, order
+    give_back_memory()
+    return stretches
 
 
 def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
