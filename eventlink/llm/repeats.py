@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from eventlink.llm.text_arrays import flat, give_back_memory, mix, pieces, with_
 
 LENGTH, GRAM = 100, 24
 STARTS = LENGTH - GRAM + 1  # positions in a string that can be its sampled one
+BESIDE = (LENGTH - GRAM) // 2
 # Texts of about this many bytes share a bucket.
 BUCKET_BYTES = 16_000_000
 
@@ -140,16 +142,36 @@ def _rank(table: pa.Table) -> pa.Table:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts the contexts still in question out of their texts."""
+    """Cuts the contexts still in question out of their texts, in two parts.
+
+    Strings that start at least ``BESIDE`` bytes ahead of the sampled position
+    hold the ``BESIDE`` bytes before its gram, all others those after it. Equal
+    strings agree in these too, so a gram that is common in many different
+    surroundings is spread over many groups.
+    """
     for batch in batches:
-        rows = [(g, i, s, p, text[s:e]) for i, text, found in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "found")), strict=True) for g, s, e, p in (r.values() for r in found)]
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())], ["gram", "id", "start", "sampled", "context"])
+        rows = []
+        for doc, text, found in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "found")), strict=True):
+            for gram, start, end, sampled in (r.values() for r in found):
+                middle = sampled - BESIDE  # the last start of the first part
+                if start <= middle:
+                    rows.append((gram, crc32(text[middle:sampled]), doc, start, sampled, text[start : min(end, middle + LENGTH)]))
+                if end - LENGTH > middle:
+                    after = sampled + GRAM
+                    first = max(start, middle + 1)
+                    rows.append((gram, ~crc32(text[after : after + BESIDE]), doc, first, sampled, text[first:end]))
+        columns = list(zip(*rows, strict=True)) or [[]] * 6
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())],
+            ["gram", "beside", "id", "start", "sampled", "context"])
     give_back_memory()
 
 
 def _repeated_strings(table: pa.Table) -> pa.Table:
     """Sorts all strings of ``LENGTH`` bytes in the contexts of one bucket; returns those that came earlier."""
+    place = mix(table["gram"].to_numpy().view(np.uint64) + mix(table["beside"].to_numpy().view(np.uint64)))
+    _, group, size = np.unique(place, return_inverse=True, return_counts=True)
+    table = table.filter(pa.array(size[group] > 1))
     data, offsets = flat(table["context"])
     n = np.diff(offsets) - LENGTH + 1
     row = np.repeat(np.arange(len(n)), n)
@@ -187,8 +209,8 @@ def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sampled = in_small_batches(texts).mapInArrow(_sample_texts(buckets), "bucket long, packed binary")
     ranked = written(sampled.groupBy("bucket").applyInArrow(_rank, "id long, start long, end long, sampled long, gram long, open boolean"))
     wanted = ranked.filter("open").groupBy("id").agg(F.collect_list(F.struct("gram", "start", "end", "sampled")).alias("found"))
-    contexts = wanted.join(texts, "id").mapInArrow(_contexts, "gram long, id long, start long, sampled long, context binary")
-    parts = contexts.groupBy(F.pmod("gram", F.lit(buckets))).applyInArrow(lambda key, table: _repeated_strings(table), "id long, start long, end long")
+    contexts = wanted.join(texts, "id").mapInArrow(_contexts, "gram long, beside long, id long, start long, sampled long, context binary")
+    parts = contexts.groupBy(F.pmod(F.xxhash64("gram", "beside"), F.lit(buckets))).applyInArrow(lambda key, table: _repeated_strings(table), "id long, start long, end long")
     return ranked.filter("NOT open").select("id", "start", "end").unionByName(parts)
 
 
