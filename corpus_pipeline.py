@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlink.llm import bpe, language, leaks, near_copies, repeats
+from eventlink.llm import bpe, identity, language, leaks, near_copies, repeats
 from eventlink.llm.storage import written
 
 
@@ -22,9 +22,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near copies."""
-    first = near_copies.group_near_copies(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keeps a single row of each class of near copies: the document with the smallest id.
+
+    Different texts under one id are compared like any others.
+    """
+    rows, key = docs, "doc_id"
+    if identity.keys_repeat(docs, key):
+        rows, key = identity.one_each(identity.numbered(docs, key, "text")), identity.NUMBER
+    first = near_copies.group_near_copies(rows, key).filter(F.col(key) == F.col("class_id")).select(key)
+    return rows.join(first, key, "left_semi").select(docs.columns)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlink.llm.identity import NUMBER, keys_repeat, numbered, one_each
 from eventlink.llm.storage import in_small_batches, written
 from eventlink.llm.text_arrays import flat, give_back_memory, mix, pieces, with_columns
 
@@ -201,7 +202,8 @@ def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """Stretches of bytes, as ``id``, ``start`` and ``end``, that strings of ``LENGTH`` bytes cover which start earlier.
 
     Earlier means in a text with a smaller key, or before in the same text. The
-    stretches of a text may overlap. They are judged on the texts as given.
+    stretches of a text may overlap. They are judged on the texts as given. Keys
+    must be unique.
     """
     texts = docs.select(F.col(key).alias("id"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -231,7 +233,14 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A null text counts as empty. A cut may fall inside a character, so the
     remaining text is binary. Of equal texts the one with the smallest key stays.
+    Rows that agree in key and text are one document: it is no repeat of itself,
+    and all its rows get the same result. Different texts under one key are
+    documents of their own, in a fixed order.
     """
+    if keys_repeat(docs, key):
+        rows = numbered(docs, key, text)
+        cut = without_repeats(one_each(rows.select(NUMBER, text)), NUMBER, text)
+        return rows.drop(text, "n_removed", "n_spans").join(cut, NUMBER).drop(NUMBER)
     found = repeated_stretches(docs, key, text).groupBy(F.col("id").alias(key)).agg(F.collect_list(F.struct("start", "end")).alias("_stretches"))
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:

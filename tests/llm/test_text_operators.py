@@ -178,6 +178,18 @@ def test_repeats_equal_brute_force(spark, odd):
     assert repeats.without_repeats(empty(spark)).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark):
+    import corpus_pipeline
+
+    one, other = prose(1, 60), prose(2, 60)
+    rows = [(1, one, 0), (1, one, 0), (1, other, 0), (2, one, 0), (3, prose(3, 60), 0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, n_spans long").repartition(3)
+    found = sorted((r["doc_id"], bytes(r["text"]).decode(), r["n_spans"]) for r in repeats.without_repeats(df).collect())
+    assert found == sorted([*rows[:3], (2, "", 1), rows[4]])
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, df, "").collect()
+    assert sorted(map(tuple, kept)) == sorted([rows[0], rows[2], rows[4]])
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
