@@ -15,10 +15,17 @@ from eventlink.llm import bpe, identity, language, leaks, near_copies, repeats
 from eventlink.llm.storage import written
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without any letter, and fills in the language where it is missing."""
-    found = language.identify(docs, language.fit(docs)).filter(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents without any letter, and gives all others the language that their text reads as.
+
+    The languages are learned from those that documents state. If none states
+    any, nothing can be learned, and documents keep what they have.
+    """
+    model = language.fit(docs.filter(F.col("lang") != language.UNKNOWN))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +68,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", identify_languages),
     ("near copies", keep_one_of_near_copies),
     ("repeated strings", remove_repeated_strings),
     ("benchmark leaks", remove_benchmark_leaks),

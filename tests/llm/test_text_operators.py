@@ -190,6 +190,20 @@ def test_repeated_rows_are_one_document(spark):
     assert sorted(map(tuple, kept)) == sorted([rows[0], rows[2], rows[4]])
 
 
+def test_language_stage_uses_what_texts_read_as(spark):
+    import corpus_pipeline
+
+    rows = [(i, prose(i, 60, lang), lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    wrong = [(100, prose(100, 60, "bb"), "aa"), (101, prose(101, 60, "aa"), None), (102, "...", "aa"), (103, None, None)]
+    schema = "doc_id long, text string, lang string"
+    found = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows + wrong, schema), "").collect()
+    assert {r["doc_id"]: r["lang"] for r in found} == {i: g for i, _, g in rows} | {100: "bb", 101: "aa"}
+    for stated in (None, "und"):
+        unlabelled = spark.createDataFrame([(i, t, stated) for i, t, _ in rows + wrong], schema)
+        found = corpus_pipeline.identify_languages(spark, unlabelled, "").collect()
+        assert {r["doc_id"]: r["lang"] for r in found} == dict.fromkeys([*range(40), 100, 101], stated)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
