@@ -8,7 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventlink.llm import urls, vectors, warc
+from eventlink.llm import negatives, urls, vectors, warc
 
 
 def test_url_rules_equal_a_plain_loop(spark):
@@ -81,3 +81,27 @@ def test_neighbours_equal_brute_force(spark):
     assert right >= 0.9 * 70
     assert vectors.nearest(df.limit(0), df.limit(0)).count() == 0
     assert vectors.nearest(df.filter("vec_id < 4"), df.filter("vec_id = 0")).count() == 3
+
+
+def test_hard_negatives_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "SLAB_ROWS", 150)
+    monkeypatch.setattr(negatives, "PAGE_ROWS", 8)
+    rng = np.random.default_rng(3)
+    for scale in (9, 1 << 29):  # the larger ones need whole-number arithmetic
+        data = rng.integers(-scale, scale, (500, 6)) + scale // 2
+        data[40:70] = data[3]  # ties
+        data[0] = 0
+        label = rng.choice([1, 1, 1, 2, 3], 500)
+        rows = [(i, int(g), v.tolist(), "x") for i, (g, v) in enumerate(zip(label, data, strict=True))]
+        odd = [(900, None, [1] * 6, "x"), (1000, 1, None, "x"), (1100, 2, [1, None, 1, 1, 1, 1], "x"), (1200, 1, [], "x"), (1300, 1, [7], "x"), (None, 1, [1] * 6, "x")]
+        df = spark.createDataFrame(rows + odd + rows[:9], "vec_id long, label int, embedding array<long>, score string")
+        found = negatives.hard_negatives(df, df.filter("vec_id % 25 = 0"))
+        want = set()
+        for a in range(0, 500, 25):
+            score = data @ data[a]
+            order = np.lexsort((np.arange(500), -score))
+            for p in [i for i in order if label[i] == label[a] and i != a][:5]:
+                fit = [i for i in order if label[i] != label[a] and 80 * int(score[p]) <= 100 * int(score[i]) <= 100 * int(score[p])]
+                want |= {(a, int(p), k, int(i), int(score[p]), int(score[i])) for k, i in enumerate(fit[:5], 1)}
+        assert sorted(map(tuple, found.collect())) == sorted(want) and want
+    assert negatives.hard_negatives(df.limit(0), df.limit(0)).count() == 0

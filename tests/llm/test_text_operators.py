@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventlink.llm import bpe, importance, language, leaks, licences, near_copies, repeats
+from eventlink.llm import bpe, fingerprints, importance, infill, language, leaks, licences, near_copies, repeats
 
 SYLLABLES = {"aa": "tha ing ou er ent wh st ly".split(), "bb": "sch ung ein ver ö zu ach ß".split()}
 
@@ -214,3 +216,41 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in found} == set(range(40)) and all(r["exact"] for r in found)
+
+
+def test_sketches_equal_plain_sets(spark, odd):
+    base = prose(8, 4_000)
+    texts = ["a b c d e f", "A, b; c d E f!", "one", "one two", base, base[: len(base) // 5], prose(9, 4_000)]
+    df = odd.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(texts, 100)), "doc_id long, text string"))
+    found = {r["doc_id"]: r for r in fingerprints.with_sketches(df.withColumn("sketch", F.lit("old")), {"sketch": F.col("text")}).collect()}
+    for row in found.values():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (row["text"] or "").lower())
+        shingles = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        assert row["sketch"] == sorted(set(row["sketch"])) and len(row["sketch"]) <= len(shingles)
+        assert bool(row["sketch"]) == bool(shingles)
+        assert abs(len(row["sketch"]) - len(shingles) / fingerprints.SCALE) <= 1 + 4 * len(shingles) ** 0.5
+    assert found[100]["sketch"] == found[101]["sketch"] and found[5]["sketch"] == found[6]["sketch"]
+    pairs = fingerprints.with_sketches(spark.createDataFrame([(texts[5], base), (base, texts[6]), (None, "")], "a string, b string"), {"x": F.col("a"), "y": F.col("b")})
+    x, y = F.col("x"), F.col("y")
+    part, other, nothing = pairs.select(fingerprints.containment(x, y), fingerprints.likeness(x, y), fingerprints.likeness(y, fingerprints.merged(x, y)), F.length(fingerprints.as_text(x))).collect()
+    assert part[0] > 0.99 and abs(part[1] - 0.2) < 0.05 and part[2] == 1 and other[1] < 0.01 and tuple(nothing) == (1, 1, 1, 0)
+    assert fingerprints.with_sketches(empty(spark), {"sketch": F.col("text")}).count() == 0
+
+
+def test_rearranged_texts_equal_a_plain_loop(spark, odd):
+    texts = ["a b", " a\u00a0b \n c ", "x <P> y", "<S", "<<S> ", "\t\n", "a<", *(prose(i, i) for i in range(1, 60))]
+    df = odd.drop("n_words").withColumn("form", F.lit("z")).select("doc_id", "text", "form").union(spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts, 100)], "doc_id long, text string, form string"))
+    rows = infill.rearrange(df).withColumn("restored", infill.restore(F.col("output"), F.col("form"))).collect()
+    assert {r["form"] for r in rows} == {"plain", "psm", "spm"}
+    for row in rows:
+        text = row["text"] or ""
+        ends = [0, *(m.end() for m in re.finditer(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text))]
+        digest = hashlib.sha256(f"42:{row['doc_id']}".encode()).hexdigest()
+        one, other, chance, order = (int(digest[i : i + 8], 16) for i in range(0, 32, 8))
+        a, b = sorted((ends[one % len(ends)], ends[other % len(ends)]))
+        plain = not text or re.search("<[PSM]>", text) or chance % 100 >= 50
+        form = "plain" if plain else "spm" if order % 100 < 80 else "psm"
+        output = {"plain": text, "psm": f"<P>{text[:a]}<S>{text[b:]}<M>{text[a:b]}", "spm": f"<S>{text[b:]}<P>{text[:a]}<M>{text[a:b]}"}[form]
+        assert (row["n_units"], row["form"], row["output"], row["restored"]) == (len(ends) - 1, form, output, text)
+        assert (row["prefix_chars"], row["middle_chars"]) == ((None, None) if plain else (a, b - a))
+    assert infill.rearrange(empty(spark)).count() == 0
