@@ -8,9 +8,10 @@ Both sides are narrow frames:
 Pairs within a tolerance are found with an equi join on time slots of the
 tolerance's width (each arrival probes its own slot and both neighbours), so no
 nested-loop join is ever planned and a hot key (for example null vehicle ids,
-which match each other) is split by time. The nearest pair per group is a
-``min(struct(gap, tie-breaks...))`` aggregate, which combines map-side before the
-shuffle instead of sorting every pair of a group in one task.
+which match each other) is split by time. Tiers that keep only the nearest
+attendance look it up in time order and never list the other pairs. The nearest
+pair per group is a ``min(struct(gap, tie-breaks...))`` aggregate, which combines
+map-side before the shuffle instead of sorting every pair of a group in one task.
 """
 
 from __future__ import annotations
@@ -22,10 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlink.functions.timecols import abs_gap_seconds, time_bucket, wall_clock
+from eventlink.operators.nearest import GAP, nearest_in_time
 from eventlink.operators.sizing import cut
 
-GAP = "gap_seconds"
-
 
 def band_pairs(
     arrivals: DataFrame,
@@ -96,14 +96,10 @@ class Tier:
         """The tier's pairs: ``primary_key, encntr_id, gap_seconds`` plus any extra arrival columns."""
         if self.candidate_filter is not None:
             candidates = candidates.where(self.candidate_filter)
-        pairs = band_pairs(
-            arrivals,
-            candidates,
-            self.tolerance,
-            self.keys,
-            self.null_keys_match,
-            arrival_cols=self.arrival_cols,
-        )
+        if not self.nearest:
+            return band_pairs(arrivals, candidates, self.tolerance, self.keys, self.null_keys_match, self.arrival_cols)
+        # Every pass keeps a smallest gap, which for each arrival is that to its nearest attendance.
+        pairs = nearest_in_time(arrivals, candidates, self.keys, self.null_keys_match, self.arrival_cols).where(F.col(GAP) <= self.tolerance)
         for group, order in self.nearest:
             pairs = nearest_per_group(pairs, group, order)
         return pairs

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlink.functions.text import is_complete_key
 from eventlink.operators import gates as G
 from eventlink.operators.linkage import (
     GAP,
@@ -25,7 +24,8 @@ from eventlink.operators.linkage import (
     narrow_arrivals,
     narrow_candidates,
 )
-from eventlink.operators.nearest import nearest_any_distance
+from eventlink.operators.nearest import nearest_in_time
+from eventlink.operators.ordering import rank_all
 from eventlink.operators.prepare import duplicate_key_counts
 from eventlink.plans.common import open_run
 from eventlink.schema import ARRIVAL_NAMES, ATTENDANCE_NAMES, CANDIDATE_NAMES, LINKED_NAMES
@@ -66,13 +66,9 @@ def ambulance_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Complete candidate keys that occur more than once before quarantine, most frequent first."""
-    from pyspark.sql import Window
-
     counts = duplicate_key_counts(open_run(spark, folder).parsed_candidates)
-    w = Window.orderBy(F.desc("n"), F.asc("ambulance_primary_key"))
-    return counts.select(
-        "ambulance_primary_key", F.col("n").cast("bigint"), F.row_number().over(w).cast("int").alias("rank")
-    )
+    ranked = rank_all(counts, [F.desc("n"), F.asc("ambulance_primary_key")])
+    return ranked.select("ambulance_primary_key", F.col("n").cast("bigint"), F.col("rank").cast("int"))
 
 
 def _tier(spark: SparkSession, folder: str, label: str) -> DataFrame:
@@ -136,7 +132,7 @@ def unmatched_arrivals_nearest(spark: SparkSession, folder: str) -> DataFrame:
     cand = run.candidates.select(
         "encntr_id", "cleaned_call_id", "cleaned_vehicle_id", F.col("check_in_date_time").alias("t")
     )
-    near = nearest_any_distance(arr, cand, "primary_key", ("encntr_id", "cleaned_call_id", "cleaned_vehicle_id"))
+    near = nearest_in_time(arr, cand, payload=("encntr_id", "cleaned_call_id", "cleaned_vehicle_id"))
     return arr.select("primary_key").join(near, "primary_key", "left").select(
         "primary_key",
         F.col("encntr_id").alias("nearest_encntr_id"),
@@ -184,7 +180,3 @@ def target_key_overwrites(spark: SparkSession, folder: str) -> DataFrame:
         F.col("new_encntr_id").cast("bigint"),
         same.alias("same_arrival"),
     )
-
-
-def complete_candidate_keys(df: DataFrame) -> DataFrame:
-    return df.where(is_complete_key("ambulance_primary_key"))

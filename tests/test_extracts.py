@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventlink.functions.text import snake_case_name
-from eventlink.operators.ordering import rank_within
+from eventlink.operators.ordering import rank_all, rank_within
 from eventlink.schema import EXTRACT_NAMES, HEADER_SENTINEL
 from eventlink.sources import extracts as X
 
@@ -196,3 +196,12 @@ def test_stray_quote_keeps_every_record(spark):
 
 def test_expected_names_are_snake_case():
     assert [snake_case_name(h) for h in HEADER] == EXTRACT_NAMES
+
+
+def test_rank_all_matches_a_sort(spark):
+    rows = [(i, (i * 7) % 11) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, n int").repartition(6)
+    ranked = rank_all(df, [F.desc("n"), F.asc("k")])
+    want = {k: i for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), 1)}
+    assert {r["k"]: r["rank"] for r in ranked.collect()} == want
+    assert rank_all(df.limit(0), [F.asc("k")]).count() == 0

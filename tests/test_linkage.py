@@ -15,7 +15,7 @@ from eventlink.operators.linkage import (
     narrow_candidates,
     run_tiers,
 )
-from eventlink.operators.nearest import nearest_any_distance
+from eventlink.operators.nearest import nearest_in_time
 from eventlink.operators.prepare import ambulance_candidates
 from eventlink.schema import ARRIVAL_NAMES, ATTENDANCE_NAMES
 
@@ -129,15 +129,38 @@ def test_band_pairs_equal_brute_force(spark):
     assert got == expected and got
 
 
-def test_nearest_any_distance_equals_brute_force(spark):
+def test_nearest_at_any_distance_equals_brute_force(spark):
     left = [(f"k{i}", t) for i, t in enumerate(random_times(3, 40))] + [("none", None)]
     right = [(i, t) for i, t in enumerate(random_times(4, 8))]
     a = spark.createDataFrame(left, "primary_key string, t timestamp_ntz")
     c = spark.createDataFrame(right, "encntr_id bigint, t timestamp_ntz")
-    got = {r["primary_key"]: (r["encntr_id"], r["gap_seconds"]) for r in nearest_any_distance(a, c, "primary_key", ("encntr_id",), start_radius=60).collect()}
+    got = {r["primary_key"]: (r["encntr_id"], r["gap_seconds"]) for r in nearest_in_time(a, c, slot_seconds=60).collect()}
     for k, ta in left:
         if ta is None:
             assert k not in got
             continue
         best = min(right, key=lambda r: (abs((ta - r[1]).total_seconds()), r[0]))
         assert got[k] == (best[0], abs((ta - best[1]).total_seconds()))
+
+
+def test_nearest_with_keys_and_ties_equals_brute_force(spark):
+    rnd = random.Random(5)
+    day = dt.datetime(2024, 3, 1)
+
+    def some(n):  # few distinct times, so that gaps tie on both sides
+        return [(rnd.choice(["x", "y", None]), day + dt.timedelta(minutes=10 * rnd.randrange(60))) for _ in range(n)]
+
+    left = [(f"k{i}", v, t) for i, (v, t) in enumerate(some(120))]
+    right = [(i, v, t) for i, (v, t) in enumerate(some(60))] + [(900, "x", dt.datetime(2204, 1, 1)), (901, "y", None)]
+    a = spark.createDataFrame(left, "primary_key string, v string, t timestamp_ntz")
+    c = spark.createDataFrame(right + right[:5], "encntr_id bigint, v string, t timestamp_ntz")
+    for keys, nulls in ((), False), ((("v", "v"),), True), ((("v", "v"),), False):
+        want = set()
+        for k, va, ta in left:
+            fit = [(abs((ta - tc).total_seconds()), i) for i, vc, tc in right if tc and (not keys or (va == vc and (nulls or va is not None)))]
+            if fit:
+                want.add((k, min(fit)[1], min(fit)[0]))
+        found = nearest_in_time(a, c, keys, nulls)
+        assert sorted(map(tuple, found.collect())) == sorted(want) and want
+        joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+        assert joins and all("slot" in line for line in joins)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlink.functions.timecols import start_of_hour, wall_clock
 from eventlink.operators.assignment import mutual_nearest_rounds
 from eventlink.operators.gates import check_source_volume
-from eventlink.operators.nearest import nearest_any_distance
+from eventlink.operators.nearest import nearest_in_time
 from eventlink.plans.reports import parse_run_log
 from eventlink.sources.extracts import typed_cell
 from eventlink.sources.tables import scan_time_window
@@ -62,4 +62,4 @@ def test_matching_goes_on_until_none_remain(spark):
 def test_no_candidates_keep_their_types(spark):
     a = spark.sql("SELECT 'k' AS primary_key, TIMESTAMP_NTZ '2024-01-01 00:00:00' AS t")
     c = spark.sql("SELECT 1L AS encntr_id, TIMESTAMP_NTZ '2024-01-01 00:00:00' AS t").limit(0)
-    assert dict(nearest_any_distance(a, c, "primary_key", ("encntr_id",)).dtypes)["encntr_id"] == "bigint"
+    assert dict(nearest_in_time(a, c).dtypes)["encntr_id"] == "bigint"
