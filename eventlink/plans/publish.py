@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlink.config import RunParams
 from eventlink.operators import gates as G
-from eventlink.operators.publish import AuditLog, TargetStore, overwrite_staging, snapshot
+from eventlink.operators.publish import AuditLog, TargetStore, latest_snapshot, overwrite_staging, snapshot
 from eventlink.operators.sizing import ensure_checkpoint_dir
 from eventlink.plans.common import attendances_of, default_params, lines_of, target_of
 from eventlink.plans.run import LinkRun
@@ -148,7 +148,7 @@ def snapshot_target(spark: SparkSession, folder: str) -> DataFrame:
     """The backup copy of the target taken after the scheduled run, read back."""
     outcome, where = _daily(spark, folder)
     if outcome.status == "finished":
-        return conform_linked(spark.read.parquet(where.backup))
+        return conform_linked(latest_snapshot(spark, where.backup))
     return conform_linked(snapshot(outcome.target, where.backup))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlink.functions.text import snake_case_name
 from eventlink.functions.timecols import wall_clock
-from eventlink.schema import ATTENDANCE_RAW_COLUMNS, LINKED_NAMES
+from eventlink.schema import ATTENDANCE_RAW_COLUMNS, EXTRACT_COLUMNS, LINKED_NAMES, TIMESTAMP_COLUMNS, spark_type
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,11 +48,10 @@ def attendances_snake(attendances: DataFrame) -> DataFrame:
     )
 
 
-def conform_linked(df: DataFrame) -> DataFrame:
-    """A linked table with exactly the 42 published columns, timestamps as wall-clock values."""
-    from eventlink.schema import EXTRACT_COLUMNS, TIMESTAMP_COLUMNS, spark_type
-
-    types = {n: spark_type(k) for n, k in EXTRACT_COLUMNS}
-    types.update({c: "timestamp_ntz" for c in TIMESTAMP_COLUMNS})
-    types.update({"primary_key": "string", "encntr_id": "bigint", "match_type": "string", "import_datetime": "timestamp_ntz"})
+def conform_linked(df: DataFrame | None, spark: SparkSession | None = None) -> DataFrame:
+    """A linked table with exactly the 42 published columns, timestamps as wall-clock values (``None``: an empty one)."""
+    types = {n: spark_type(k) for n, k in EXTRACT_COLUMNS} | {c: "timestamp_ntz" for c in TIMESTAMP_COLUMNS}
+    types |= {"primary_key": "string", "encntr_id": "bigint", "match_type": "string", "import_datetime": "timestamp_ntz"}
+    if df is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in LINKED_NAMES))
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in LINKED_NAMES])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlink.operators import gates as G
-from eventlink.operators.publish import AuditLog, TargetStore, overwrite_staging, upsert_by_key
+from eventlink.operators.publish import AuditLog, TargetStore, latest_snapshot, overwrite_staging, snapshot, upsert_by_key
 from eventlink.schema import LINKED_NAMES
 from eventlink.sources.tables import conform_linked
 
@@ -88,3 +88,27 @@ def test_staging_is_replaced_and_audit_appends(spark, scratch_dir):
         ("r1", "aborted", "source_volume"),
         ("r1", "started", None),
     ]
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
+    store = TargetStore(spark, os.path.join(scratch_dir, "target"), linked(spark, [(f"k{i}", "old") for i in range(300)]), buckets=16)
+    store.upsert(linked(spark, [("k1", "new")]))
+    before = set(store.current().inputFiles())
+    table = store.upsert(linked(spark, [("k2", "new"), ("k2b", "new")]))
+    after = set(table.inputFiles())
+    assert len(before - after) <= 2 and len(before & after) >= 14
+    want = {f"k{i}": "old" for i in range(300)} | dict.fromkeys(["k1", "k2", "k2b"], "new")
+    assert {r[0]: r[1] for r in table.select("primary_key", "hospital_name").collect()} == want and table.count() == 301
+    nothing = TargetStore(spark, os.path.join(scratch_dir, "empty"), linked(spark, [("k1", "a")]).limit(0))
+    assert nothing.upsert(linked(spark, [("k1", "a")]).limit(0)).count() == 0
+    assert nothing.upsert(linked(spark, [("k1", "a")])).count() == 1
+
+
+def test_a_crash_during_the_snapshot_leaves_the_old_copy(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "backup")
+    snapshot(linked(spark, [("k1", "a")]), path)
+    failing = linked(spark, [("k2", "b"), ("k3", "c")]).withColumn("hospital_name", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        snapshot(failing, path)
+    assert [r[0] for r in latest_snapshot(spark, path).select("primary_key").collect()] == ["k1"]
+    assert [r[0] for r in snapshot(linked(spark, [("k4", "d")]), path).select("primary_key").collect()] == ["k4"]

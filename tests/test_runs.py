@@ -8,7 +8,7 @@ import pytest
 from test_extracts import HEADER, csv_text, lines_frame, record
 
 from eventlink.config import RunParams
-from eventlink.operators.publish import AuditLog, TargetStore
+from eventlink.operators.publish import AuditLog, TargetStore, latest_snapshot
 from eventlink.plans.publish import Locations, RunStopped, daily_run
 from eventlink.schema import ATTENDANCE_RAW_COLUMNS, LINKED_NAMES
 from eventlink.sources.tables import conform_linked
@@ -57,7 +57,7 @@ def test_run_links_stages_publishes_and_audits(spark, day, scratch_dir):
     store, where = deployment(spark, scratch_dir)
     outcome = daily_run(*day, store, where, PARAMS, run_id="first")
     assert (outcome.status, outcome.reason) == ("finished", None)
-    for table in (outcome.target, store.current(), spark.read.parquet(where.staging), spark.read.parquet(where.backup)):
+    for table in (outcome.target, store.current(), spark.read.parquet(where.staging), latest_snapshot(spark, where.backup)):
         assert links(table) == EXPECTED and table.count() == len(EXPECTED)
     assert {r["import_datetime"] for r in outcome.target.collect()} == {PARAMS.run_time}
 
@@ -74,4 +74,4 @@ def test_rerun_after_a_stop_ends_with_the_same_tables(spark, day, scratch_dir, s
         daily_run(*day, store, where, PARAMS, stop_after=step)
     daily_run(*day, store, where, PARAMS)
     assert links(store.current()) == EXPECTED
-    assert links(spark.read.parquet(where.backup)) == EXPECTED
+    assert links(latest_snapshot(spark, where.backup)) == EXPECTED
