@@ -17,29 +17,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlink.config import RunParams
+from eventlink.functions.timecols import minutes_between
 from eventlink.operators import gates as G
 from eventlink.operators.publish import AuditLog, TargetStore, latest_snapshot, overwrite_staging, snapshot
 from eventlink.operators.sizing import ensure_checkpoint_dir
 from eventlink.plans.common import attendances_of, default_params, lines_of, target_of
-from eventlink.plans.run import LinkRun
+from eventlink.plans.run import LinkRun, loaded_dates, select_new_files
+from eventlink.plans.schedule import NEW_INPUT_GATE, VOLUME_GATE, checkins_by_day, runs_between, warehouse_is_loaded
 from eventlink.schema import LINKED_NAMES
 from eventlink.sources.extracts import list_extract_files
+from eventlink.sources.manifest import FileManifest
 from eventlink.sources.tables import conform_linked
 
 
 @dataclass(frozen=True)
 class Locations:
-    """Where one deployment keeps its target versions, staging table, backup and audit log."""
+    """Where one deployment keeps its target, staging table, backup, audit log, file list and ledger of streamed runs."""
 
     target: str
     staging: str
     backup: str
     audit: str
+    files: str
+    ledger: str
 
     @staticmethod
     def under(root: str) -> Locations:
         root = root.rstrip("/")
-        return Locations(f"{root}/target", f"{root}/staging", f"{root}/backup", f"{root}/audit")
+        return Locations(*[f"{root}/{name}" for name in ("target", "staging", "backup", "audit", "files", "ledger")])
 
 
 def scratch_locations(spark: SparkSession) -> Locations:
@@ -80,7 +85,7 @@ def daily_run(
     """One scheduled run; returns its outcome and the target after it.
 
     ``files`` overrides the batch (default: files whose date the target does
-    not hold). ``stop_after`` names a step (``gates``, ``staging``, ``upsert``)
+    not hold, from the stored file list). ``stop_after`` names a step (``gates``, ``staging``, ``upsert``)
     after which the run raises :class:`RunStopped`, as a crash would.
     """
     spark = lines.sparkSession
@@ -92,6 +97,8 @@ def daily_run(
         if interrupted and store.versions():
             # The last run may have stopped between the upsert and the snapshot.
             snapshot(store.current(), where.backup)
+        if files is None:
+            files = select_new_files(FileManifest(spark, where.files).refresh(lines), store.current())
         run = LinkRun(lines, attendances, store.current(), params, files=files)
         first = G.report(
             [G.check_source_volume(attendances, params.as_of, params.volume_minimum), G.check_new_input(run.new_files)]
@@ -169,7 +176,7 @@ def run_audit_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restart_after_failed_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Stops the scheduled run after staging and again after the upsert write, reruns it, returns the target.
+    """Stops the scheduled run after its gates, after staging and while the upsert writes, reruns it, returns the target.
 
     The final target equals one uninterrupted run's.
     """
@@ -207,41 +214,40 @@ def rebuild_from_all_files(spark: SparkSession, folder: str) -> DataFrame:
     return conform_linked(outcome.target)
 
 
-def schedule_times(first: dt.datetime, last: dt.datetime, times=((8, 45), (9, 45))) -> list[dt.datetime]:
-    """Run times of the twice-daily schedule from the day of ``first`` until the first run after ``last``."""
-    out = []
-    day = first.date()
-    while True:
-        for h, m in times:
-            t = dt.datetime.combine(day, dt.time(h, m))
-            if t >= first:
-                out.append(t)
-                if t >= last:
-                    return out
-        day += dt.timedelta(days=1)
-
-
-def replay_twice_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Replays the schedule over the whole period with the date-based new-file rule; returns the final target.
+def replay_runs(lines: DataFrame, attendances: DataFrame, store: TargetStore, where: Locations, base: RunParams) -> DataFrame:
+    """Does the scheduled runs of the whole period with the date-based rule for new files; returns the final target.
 
     Each run sees only files landed by its time and the target left by the
     run before; a run with no new files or a failing gate changes nothing.
+    Only the list of files, one row each, and the loaded dates are kept at hand.
     """
+    spark = lines.sparkSession
+    files = FileManifest(spark, where.files).refresh(lines).orderBy("file_modified", "file_name").collect()
+    if not files:
+        return store.current()
+    checkins, loaded, events = checkins_by_day(attendances), None, []
+    for run_time in runs_between(files[0]["file_modified"], files[-1]["file_modified"]):
+        if loaded is None:
+            loaded = {r[0] for r in loaded_dates(store.current()).collect()}
+        batch = [(f["file_name"], f["file_date"]) for f in files if f["file_modified"] <= run_time and f["file_date"] not in loaded]
+        run_id = f"run-{run_time:%Y%m%dT%H%M}"
+        full = warehouse_is_loaded(checkins, run_time, base.volume_minimum)
+        if not full or not batch:
+            events += [(run_id, run_time, "started", None), (run_id, run_time, "aborted", NEW_INPUT_GATE if full else VOLUME_GATE)]
+            continue
+        new = spark.createDataFrame(batch, "file_name string, file_date date")
+        if daily_run(lines, attendances, store, where, base.at(run_time), files=new, run_id=run_id).status == "finished":
+            loaded = None
+    AuditLog(spark, where.audit).append_all(events)
+    return store.current()
+
+
+def replay_twice_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The target after the schedule has run over the whole period of the delivered files."""
     where = scratch_locations(spark)
     lines = lines_of(spark, folder)
-    attendances = attendances_of(spark, folder)
     store = TargetStore(spark, where.target, target_of(spark, folder))
-    files = list_extract_files(lines).select("file_name", "file_date", "file_modified").cache()
-    bounds = files.agg(F.min("file_modified").alias("lo"), F.max("file_modified").alias("hi")).first()
-    base = default_params(lines)
-    for t in schedule_times(bounds["lo"], bounds["hi"]):
-        landed = files.where(F.col("file_modified") <= wall_clock(t))
-        from eventlink.plans.run import select_new_files
-
-        new = select_new_files(landed, store.current()).select("file_name", "file_date")
-        daily_run(lines, attendances, store, where, base.at(t), files=new)
-    files.unpersist()
-    return conform_linked(store.current())
+    return conform_linked(replay_runs(lines, attendances_of(spark, folder), store, where, default_params(lines)))
 
 
 def linked_after_daily_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,8 +257,6 @@ def linked_after_daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def handover_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival date of the target: arrivals, handovers, mean and maximum delay, counts over 30 and 60 minutes."""
-    from eventlink.functions.timecols import minutes_between, wall_clock
-
     t = linked_after_daily_run(spark, folder)
     delay = minutes_between("date_time_of_handover", "date_time_at_hospital")
     d = t.select("date_at_hospital", delay.alias("d"))

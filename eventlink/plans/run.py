@@ -29,8 +29,7 @@ from eventlink.operators.sizing import cut, first_row
 from eventlink.operators.ordering import DEFAULT_SLICE_WIDTH
 from eventlink.sources.extracts import ExtractBatch, list_extract_files
 from eventlink.sources.tables import scan_time_window
-from eventlink.schema import CANDIDATE_NAMES
-
+from eventlink.schema import ARRIVAL_NAMES, CANDIDATE_NAMES
 
 
 def loaded_dates(target: DataFrame) -> DataFrame:
@@ -100,8 +99,9 @@ class LinkRun:
 
     @cached_property
     def records(self) -> DataFrame:
+        """Typed records of the site."""
         # Materialised so later stages do not fuse with the wide typing stage.
-        return cut(self.extract.typed())
+        return cut(self.extract.typed(self.params.site))
 
     @cached_property
     def arrivals_with_file(self) -> DataFrame:
@@ -110,8 +110,6 @@ class LinkRun:
 
     @cached_property
     def arrivals(self) -> DataFrame:
-        from eventlink.schema import ARRIVAL_NAMES
-
         return self.arrivals_with_file.select(*ARRIVAL_NAMES)
 
     @cached_property

@@ -363,10 +363,16 @@ class ExtractBatch:
     def raw_cells(self) -> DataFrame:
         return raw_extract_cells(self.records(), self.names, self.width)
 
-    def typed(self) -> DataFrame:
-        """Typed records with ``file_name, file_date, file_modified, record_line_no`` and the 34 columns."""
+    def typed(self, hospital: str | None = None) -> DataFrame:
+        """Typed records with ``file_name, file_date, file_modified, record_line_no`` and the 34 columns.
+
+        With ``hospital``, only its records, chosen before any other cell is looked at.
+        """
         meta = self.headers.select("file_name", "file_date", "file_modified")
-        return type_extract_cells(self.raw_cells()).join(meta, "file_name")
+        cells = self.raw_cells()
+        if hospital is not None:
+            cells = cells.where(csv_cell("hospital_name") == hospital)
+        return type_extract_cells(cells).join(meta, "file_name")
 
 
 def read_extract_records(lines: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -> DataFrame:

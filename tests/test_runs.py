@@ -9,8 +9,10 @@ from test_extracts import HEADER, csv_text, lines_frame, record
 
 from eventlink.config import RunParams
 from eventlink.operators.publish import AuditLog, TargetStore, latest_snapshot
-from eventlink.plans.publish import Locations, RunStopped, daily_run
+from eventlink.plans.publish import Locations, RunStopped, daily_run, replay_runs
+from eventlink.plans.run import LinkRun
 from eventlink.schema import ATTENDANCE_RAW_COLUMNS, LINKED_NAMES
+from eventlink.sources.manifest import FileManifest
 from eventlink.sources.tables import conform_linked
 
 PARAMS = RunParams(run_time=dt.datetime(2024, 3, 2, 8, 45), as_of=dt.date(2024, 3, 2), volume_minimum=0, site="Site A", main_trust="Trust A")
@@ -75,3 +77,33 @@ def test_rerun_after_a_stop_ends_with_the_same_tables(spark, day, scratch_dir, s
     daily_run(*day, store, where, PARAMS)
     assert links(store.current()) == EXPECTED
     assert links(latest_snapshot(spark, where.backup)) == EXPECTED
+
+
+def test_replay_does_each_run_in_turn(spark, day, scratch_dir):
+    lines, attendances = day
+    later = lines.selectExpr("replace(file_name, '-01_', '-02_') AS file_name", "file_modified + INTERVAL 1 DAY AS file_modified", "line_no", "replace(replace(line, '01/03/2024', '02/03/2024'), '1000000', '2000000') AS line")
+    store, where = deployment(spark, scratch_dir)
+    found = links(replay_runs(lines.unionByName(later), attendances, store, where, PARAMS))
+    assert found == EXPECTED | {(key.replace("1000000", "2000000"), None) for key, _ in EXPECTED}
+    runs = AuditLog(spark, where.audit).read().where("status = 'finished'").count()
+    assert runs == 2
+
+
+def test_only_lines_of_new_files_are_read(spark, day, scratch_dir):
+    path = f"{scratch_dir}/lines"
+    day[0].write.parquet(path)
+    lines, manifest = spark.read.parquet(path), FileManifest(spark, f"{scratch_dir}/files")
+    assert [r["file_name"] for r in manifest.refresh(lines).collect()] == ["2024-03-01_arrivals.csv"]
+    day[0].selectExpr("'2024-03-02.csv' AS file_name", "file_modified + INTERVAL 1 DAY AS file_modified", "line_no", "line").write.mode("append").parquet(path)
+    for _ in range(2):
+        assert sorted(r["file_name"] for r in manifest.refresh(spark.read.parquet(path)).collect()) == ["2024-03-01_arrivals.csv", "2024-03-02.csv"]
+    assert spark.read.parquet(manifest.path).count() == 2
+
+
+def test_the_site_is_chosen_before_cells_are_typed(spark, day):
+    run = LinkRun(day[0], day[1], conform_linked(None, spark), PARAMS)
+    plan = run.extract.typed("Site A")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    chosen = next(i for i, line in enumerate(plan) if "Filter" in line and "= Site A" in line)
+    typed = next(i for i, line in enumerate(plan) if "late_turnaround_reason" in line and "time_at_hospital" in line and "try_cast" in line.lower() or "Project" in line and "cast(" in line)
+    assert typed < chosen
+    assert run.arrivals.count() == 3
