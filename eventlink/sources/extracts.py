@@ -360,19 +360,20 @@ class ExtractBatch:
         """One row per CSV record: ``file_name, record_line_no, text``."""
         return assemble_records(self.body(), self.slice_width, self._held)
 
-    def raw_cells(self) -> DataFrame:
-        return raw_extract_cells(self.records(), self.names, self.width)
+    def raw_cells(self, hospital: str | None = None) -> DataFrame:
+        records = self.records()
+        if hospital is not None:
+            # The header search asks for the hospital's name as the first column, so this needs no other cell.
+            records = records.where(csv_cell(F.from_csv("text", "c0 string", _CSV_OPTIONS)["c0"]) == hospital)
+        return raw_extract_cells(records, self.names, self.width)
 
     def typed(self, hospital: str | None = None) -> DataFrame:
         """Typed records with ``file_name, file_date, file_modified, record_line_no`` and the 34 columns.
 
-        With ``hospital``, only its records, chosen before any other cell is looked at.
+        With ``hospital``, only its records, chosen before their cells are split and typed.
         """
         meta = self.headers.select("file_name", "file_date", "file_modified")
-        cells = self.raw_cells()
-        if hospital is not None:
-            cells = cells.where(csv_cell("hospital_name") == hospital)
-        return type_extract_cells(cells).join(meta, "file_name")
+        return type_extract_cells(self.raw_cells(hospital)).join(meta, "file_name")
 
 
 def read_extract_records(lines: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -> DataFrame:

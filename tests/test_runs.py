@@ -102,8 +102,7 @@ def test_only_lines_of_new_files_are_read(spark, day, scratch_dir):
 
 def test_the_site_is_chosen_before_cells_are_typed(spark, day):
     run = LinkRun(day[0], day[1], conform_linked(None, spark), PARAMS)
-    plan = run.extract.typed("Site A")._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    chosen = next(i for i, line in enumerate(plan) if "Filter" in line and "= Site A" in line)
-    typed = next(i for i, line in enumerate(plan) if "late_turnaround_reason" in line and "time_at_hospital" in line and "try_cast" in line.lower() or "Project" in line and "cast(" in line)
-    assert typed < chosen
+    plan = run.extract.typed("Site A")._jdf.queryExecution().optimizedPlan().toString()
+    # A plan lists later steps first.
+    assert plan.count("= Site A") == 1 and plan.index("AS clinic_attended") < plan.index("= Site A")
     assert run.arrivals.count() == 3
