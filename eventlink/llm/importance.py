@@ -25,6 +25,8 @@ BUCKETS = WORD_BUCKETS + PAIR_BUCKETS
 # Differences in frequency of up to this many standard errors count as none.
 ERRORS = 3.0
 SEED = 17
+# Texts that the target model is learned from, at most. The raw model counts every text.
+TARGET_TEXTS = 20_000
 # Cells into which each search step for the sampling threshold splits the remaining range.
 CELLS = 4_096
 
@@ -121,6 +123,17 @@ def gumbel_top(df: DataFrame, share: float, key: str = "doc_id", seed: int = SEE
     return noisy.filter(F.col("perturbed") > high).unionByName(noisy.filter(F.col("perturbed") == high).join(edge, key, "left_semi"))
 
 
+def mark_target(docs: DataFrame, target: DataFrame, key: str = "doc_id", texts: int = TARGET_TEXTS) -> DataFrame:
+    """Adds boolean ``target``: whether a document is one of the ``texts`` keys of ``target`` with the smallest hash.
+
+    Only these keys travel, so no text is shuffled. Repeated keys count once; a
+    null key is no target.
+    """
+    chosen = target.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(texts)
+    marked = docs.drop("target").join(F.broadcast(chosen.withColumn("target", F.lit(True))), key, "left")
+    return marked.withColumn("target", F.coalesce("target", F.lit(False)))
+
+
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents sampled to resemble those labelled as good: high quality and not toxic.
 
@@ -130,6 +143,6 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.coalesce(good, F.lit(False)).alias("target"))
     share = labels.agg(F.avg(F.col("target").cast("double"))).first()[0]
-    marked = docs.join(labels.filter("target"), "doc_id", "left").fillna(False, "target")
+    marked = mark_target(docs, labels.filter("target"))
     weighed = log_weights(docs, fit_log_ratios(marked)).select("doc_id", "log_weight")
     return gumbel_top(weighed, share or 0.0)
