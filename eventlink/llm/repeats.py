@@ -36,7 +36,7 @@ LENGTH, GRAM = 100, 24
 STARTS = LENGTH - GRAM + 1  # positions in a string that can be its sampled one
 BESIDE = (LENGTH - GRAM) // 2
 # Texts of about this many bytes share a bucket.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
 
 _PLACE = np.uint64((1 << 30) - 1)
 _NEVER = np.uint64((1 << 64) - 1)
