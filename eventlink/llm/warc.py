@@ -2,12 +2,14 @@
 
 A read plans one partition per archive file. Filters on header columns are
 pushed into it: each record's headers are parsed first, and the payload of a
-record that they rule out is skipped in the file without being unpacked. Every
-record is a gzip member of its own that states its packed length.
+record that they rule out is skipped. Records written here are gzip members that
+state their packed length, so that skipped ones are not even unpacked. Archives of
+other tools, compressed or not, are read as well.
 """
 
 from __future__ import annotations
 
+import gzip
 import struct
 import uuid
 import zlib
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 
+from eventlink.llm.identity import keys_repeat
 from eventlink.llm.storage import written
 from eventlink.operators.sizing import ensure_checkpoint_dir
 
@@ -35,6 +38,8 @@ HEADERS = {
 }
 SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload binary"
 SUFFIX = ".warc.gz"
+READABLE = (SUFFIX, ".warc")
+_NAMES = {name.lower(): name for name in [*HEADERS.values(), "Content-Length", "Content-Type"]}
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 BATCH_BYTES = 8_000_000
 # Payloads shorter than this are stored even if they repeat an earlier one.
@@ -54,8 +59,43 @@ def pack(headers: dict[str, str | None], payload: bytes | None) -> bytes:
     return b"\x1f\x8b\x08\x04\0\0\0\0\0\xff" + struct.pack("<H", len(extra)) + extra + body + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
 
 
-def unpack(file, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
-    """Headers and payload of the records whose headers are ``wanted``."""
+def _headers(head: bytes) -> dict[str, str]:
+    pairs = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {_NAMES.get(name.strip().lower(), name.strip()): value.strip() for name, _, value in pairs}
+
+
+def _payload(headers: dict[str, str], block: bytes) -> bytes | None:
+    """A record's content, without the headers of the HTTP response that brought it; null where there is none."""
+    if not block:
+        return None
+    return block.partition(b"\r\n\r\n")[2] if headers.get("Content-Type", "").startswith("application/http") else block
+
+
+def _stream_records(stream, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Records that follow each other in a stream of unpacked bytes."""
+    rest = b""
+    while True:
+        while b"\r\n\r\n" not in (rest := rest.lstrip(b"\r\n")):
+            part = stream.read(2_048)
+            if not part:
+                if rest:
+                    raise ValueError("the last record has no end of headers")
+                return
+            rest += part
+        head, _, rest = rest.partition(b"\r\n\r\n")
+        headers = _headers(head)
+        length = int(headers["Content-Length"])
+        missing = max(0, length - len(rest))
+        if wanted(headers):
+            block = rest[:length] + stream.read(missing)
+            yield headers, _payload(headers, block)
+        else:
+            stream.seek(missing, 1)
+        rest = rest[length:]
+
+
+def _packed_records(file, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Records whose gzip members state their packed length."""
     at = 0
     while True:
         file.seek(at)
@@ -73,14 +113,22 @@ def unpack(file, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
             if not part:
                 raise ValueError(f"the record at byte {at} has no end of headers")
         head, _, block = record.partition(b"\r\n\r\n")
-        headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        headers = _headers(head)
         if wanted(headers):
-            length = int(headers["Content-Length"])
             block += unpacker.decompress(file.read(size - packed))
-            yield headers, block[:length].partition(b"\r\n\r\n")[2] if length else None
+            yield headers, _payload(headers, block[: int(headers["Content-Length"])])
         at += size
 
 
+def unpack(file, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Headers and payload of the records whose headers are ``wanted``."""
+    start = file.read(24)
+    file.seek(0)
+    if start[:4] == b"\x1f\x8b\x08\x04" and start[12:14] == b"sl":
+        return _packed_records(file, wanted)
+    return _stream_records(gzip.GzipFile(fileobj=file) if start[:2] == b"\x1f\x8b" else file, wanted)
+
+
 @dataclass
 class ArchiveFile(InputPartition):
     path: str
@@ -102,8 +150,9 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         store, root = fs.FileSystem.from_uri(self.path)
-        files = store.get_file_info(fs.FileSelector(root, recursive=True))
-        return [ArchiveFile(f.path) for f in files if f.path.endswith(SUFFIX)] or [ArchiveFile("")]
+        place = store.get_file_info(root)
+        files = [place] if place.is_file else store.get_file_info(fs.FileSelector(root, recursive=True))
+        return [ArchiveFile(f.path) for f in files if f.path.endswith(READABLE)] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if not partition.path:
@@ -162,7 +211,10 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(folder)`` and ``df.write.format("warc").save(folder)``."""
+    """``spark.read.format("warc").load(path)`` and ``df.write.format("warc").mode("append").save(folder)``.
+
+    Archives are never deleted, so ``overwrite`` works only where there are none yet.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -175,6 +227,10 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"])
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
+        if overwrite:
+            store, root = fs.FileSystem.from_uri(self.options["path"])
+            if any(f.path.endswith(READABLE) for f in store.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))):
+                raise ValueError(f"{root} already holds archives, which are not replaced: append to them or name another folder")
         return WarcWriter(self.options["path"])
 
 
@@ -197,9 +253,12 @@ def as_records(pages: DataFrame, payload: Column, digest: Column) -> DataFrame:
 
     Of equal payloads of at least 100 bytes, the page with the smallest id is
     the response. Only ids and digests are grouped, so a payload that very many
-    pages share gathers no texts.
+    pages share gathers no texts. Of rows that share an id, the one with the
+    smallest url and payload is kept; those without an id are left out.
     """
-    full = pages.select("page_id", "url", payload.alias("payload"))
+    full = pages.select("page_id", "url", payload.alias("payload")).filter("page_id IS NOT NULL")
+    if keys_repeat(full, "page_id"):
+        full = written(full.groupBy("page_id").agg(F.min(F.struct("url", "payload")).alias("row")).select("page_id", "row.*"))
     digests = written(full.select("page_id", digest.alias("digest"), F.octet_length("payload").alias("size")))
     long = digests.filter(F.col("size") >= SHORTEST_REVISIT).select("page_id", "digest")
     first = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
@@ -207,7 +266,7 @@ def as_records(pages: DataFrame, payload: Column, digest: Column) -> DataFrame:
     return full.join(digests.join(revisits, "page_id", "left"), "page_id").select(
         F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
         _record_id("page_id").alias("record_id"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.col("url").alias("target_uri"),
         _record_id("first").alias("refers_to"),
         F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import hashlib
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventlink.llm import negatives, urls, vectors, warc
@@ -61,6 +64,44 @@ def test_header_filters_skip_payloads(spark, tmp_path):
         assert sum(len(p) for _, p in warc.unpack(file, lambda h: h["WARC-Type"] == "other")) == 10_000
 
 
+def test_archives_of_other_tools_are_read(spark, tmp_path):
+    # Made-up records as other tools write them: one gzip member each, all in one member, or not packed.
+    def record(kind: str, block: bytes, content: str, name: str = "WARC-Type") -> bytes:
+        return f"WARC/1.0\r\n{name}: {kind}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    page = "é\r\n\r\n<p>".encode() * 2_000
+    records = [record("warcinfo", b"software: x\r\n", "application/warc-fields"), record("response", b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + page, "application/http; msgtype=response"),
+               record("revisit", b"", "application/http", "warc-type"), record("resource", b"plain", "text/plain")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "c.warc").write_bytes(b"".join(records))
+    warc.register(spark)
+    for path in tmp_path.iterdir():
+        read = spark.read.format("warc").load(str(path))
+        assert [(r["record_type"], r["payload"]) for r in read.collect()] == [("warcinfo", b"software: x\r\n"), ("response", page), ("revisit", None), ("resource", b"plain")]
+        assert [bytes(r["payload"]) for r in read.filter("record_type = 'resource'").collect()] == [b"plain"]
+
+
+def test_repeated_pages_utc_dates_and_overwriting(spark, tmp_path):
+    warc.register(spark)
+    rows = [(1, "b", "x" * 100), (1, "b", "x" * 100), (1, "a", "y"), (2, "c", "y" * 100), (None, "d", "z")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        records = warc.as_records(df, F.encode("html", "UTF-8"), F.sha2("payload", 256))
+        records.write.format("warc").mode("overwrite").save(f"{tmp_path}/a")
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    found = spark.read.format("warc").load(f"{tmp_path}/a").collect()
+    assert sorted((r["record_id"], r["target_uri"]) for r in found) == [("<urn:page:1>", "a"), ("<urn:page:2>", "c")]
+    now = dt.datetime.now(dt.timezone.utc)
+    assert all(abs(now - dt.datetime.fromisoformat(r["date"])) < dt.timedelta(minutes=5) for r in found)
+    with pytest.raises(Exception, match="already holds archives"):
+        records.write.format("warc").mode("overwrite").save(f"{tmp_path}/a")
+    empty = warc.as_records(df.limit(0), F.encode("html", "UTF-8"), F.sha2("payload", 256))
+    assert empty.count() == 0
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(700, 16)).astype(np.float32)
