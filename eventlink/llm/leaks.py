@@ -28,6 +28,8 @@ EDIT_SHARE = 0.05
 # Items are searched in blocks of about this many characters; each block's index goes to every task.
 BLOCK_CHARS = 8_000_000
 FILTER_BITS = 22
+# Shared q-grams of texts and items that are looked at together.
+HITS = 2_000_000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -104,14 +106,19 @@ def _search(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> Iterator
     inside = at + Q <= offsets[text + 1]
     at, place, text = at[inside], place[inside], text[inside]
     n = index.first[place + 1] - index.first[place]
-    posting = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(index.first[place], n)
-    text, at, item = np.repeat(text, n), np.repeat(at, n), index.item[posting]
-    width = index.edits[item] + 1
-    # diagonals are counted from the item's length before the text, so they are never negative
     lengths = np.array([len(x) for x in index.texts] or [0])
-    band = (at - offsets[text] - index.position[posting] + lengths[item]) // width
-    pair = text * len(index.texts) + item
-    keys, counts = np.unique(np.concatenate([(pair << 32) | band, (pair << 32) | np.maximum(band - 1, 0)]), return_counts=True)
+    counted = []
+    # A text and an item that both repeat one q-gram share very many, so hits are counted some at a time.
+    for part in np.split(np.arange(len(n)), np.searchsorted(np.cumsum(n), np.arange(HITS, n.sum(), HITS))):
+        m = n[part]
+        posting = np.arange(m.sum()) - np.repeat(np.cumsum(m) - m, m) + np.repeat(index.first[place[part]], m)
+        owner, start, item = np.repeat(text[part], m), np.repeat(at[part], m), index.item[posting]
+        # diagonals are counted from the item's length before the text, so they are never negative
+        band = (start - offsets[owner] - index.position[posting] + lengths[item]) // (index.edits[item] + 1)
+        pair = (owner * len(index.texts) + item) << 32
+        counted.append(np.unique(np.concatenate([pair | band, pair | np.maximum(band - 1, 0)]), return_counts=True))
+    keys, where = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+    counts = np.bincount(where, np.concatenate([c for _, c in counted]), len(keys))
     keys = keys[counts >= index.bound[(keys >> 32) % max(1, len(index.texts))]]
     runs = np.split(keys, np.flatnonzero(np.diff(keys) > 1) + 1) if len(keys) else []
     for run in runs:

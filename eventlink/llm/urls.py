@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Blocks of the filter, so its size is fixed at half a megabyte. A longer list
-# lets more keys through to the exact join but changes no result.
-FILTER_BLOCKS = 1 << 16
+# Listed keys for each 64-bit block of the filter, and the most blocks it may have (32 MB). A list that
+# is longer still lets more keys through to the exact join but changes no result.
+KEYS_PER_BLOCK, MOST_BLOCKS = 4, 1 << 22
 
 # Rules for whole sections of the web: host and path beginning, and what to do with them.
 SECTION_RULES = [
@@ -42,8 +42,8 @@ def _key(host: Column, path: Column) -> Column:
     return F.concat(host, F.lit(" "), path)
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS)).cast("int")
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
 def _bits(key: Column) -> Column:
@@ -53,10 +53,10 @@ def _bits(key: Column) -> Column:
     return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
 
 
-def bloom_filter(listed: DataFrame) -> Column:
-    """The filter over column ``key``, as a scalar: one array with all blocks in order."""
-    filled = listed.groupBy(_block(F.col("key")).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
-    blocks = listed.sparkSession.range(FILTER_BLOCKS).select(F.col("id").cast("int").alias("block"))
+def bloom_filter(listed: DataFrame, size: int) -> Column:
+    """The filter over column ``key``, as a scalar: one array with all ``size`` blocks in order."""
+    filled = listed.groupBy(_block(F.col("key"), size).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
+    blocks = listed.sparkSession.range(size).select(F.col("id").cast("int").alias("block"))
     every = blocks.join(filled, "block", "left").select("block", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
     return every.agg(F.transform(F.sort_array(F.collect_list(F.struct("block", "bits"))), lambda b: b["bits"]).alias("blocks")).scalar()
 
@@ -67,19 +67,20 @@ def covering_entries(urls: DataFrame, entries: DataFrame, key: str = "page_id")
     ``urls`` has ``key``, ``host`` and ``path``; ``entries`` has ``host``,
     ``path``, a boolean ``first`` and ``verdict``. Entries marked ``first`` go
     before all others, whatever their length. Of entries listed twice with
-    different verdicts, block counts.
+    different verdicts, block counts. Repeated rows of a URL give one result.
     """
     listed = entries.groupBy(_key(F.col("host"), F.col("path")).alias("key")).agg(
         F.max(F.struct("first", (F.length("host") + F.length("path")).alias("size"), F.col("verdict"), F.concat("host", "path").alias("rule"))).alias("entry"))
-    # at most as many as the longest listed path has characters
-    sizes = sorted(r[0] for r in entries.select(F.length("path")).distinct().collect())
-    parts = F.split("host", r"\.")
-    endings = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+    # Only endings and beginnings as long as some listed one are spelled out, however long a URL is.
+    labels = F.size(F.split("host", r"\."))
+    n, counts, sizes = entries.agg(F.count("*"), F.sort_array(F.collect_set(labels)), F.sort_array(F.collect_set(F.length("path")))).first()
+    blocks = min(MOST_BLOCKS, 1 << max(10, (n // KEYS_PER_BLOCK).bit_length()))
+    endings = F.transform(F.filter(F.lit(counts), lambda k: k <= labels), lambda k: F.call_function("substring_index", F.col("host"), F.lit("."), -k))
     beginnings = F.transform(F.filter(F.lit(sizes), lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
     spelled = urls.select(key, "path", F.explode(endings).alias("ending")).select(key, "ending", F.explode(beginnings).alias("beginning"))
     keys = spelled.select(key, _key(F.col("ending"), F.col("beginning")).alias("key"))
     bits = _bits(F.col("key"))
-    possible = keys.filter(F.get(bloom_filter(listed), _block(F.col("key"))).bitwiseAND(bits) == bits)
+    possible = keys.filter(F.get(bloom_filter(listed, blocks), _block(F.col("key"), blocks)).bitwiseAND(bits) == bits)
     return possible.join(listed, "key").groupBy(key).agg(F.max("entry").alias("entry")).select(key, "entry.*")
 
 

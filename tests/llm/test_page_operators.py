@@ -16,7 +16,7 @@ from eventlink.llm import negatives, urls, vectors, warc
 
 def test_url_rules_equal_a_plain_loop(spark):
     given = ["https://a.example.org/es/1", "http://EXAMPLE.org/en/12?x", "x://b.com/fr/", "http://com/de/", "http://notcom/de/", "http://a.org", "http://a.net/é#f",
-             "http://www.casino-win.example.net/q", None, "", "no scheme/org/", "a://b://c.org/", "http://b.com/de/a/b#://", "https://x.example.org/en/2"]
+             "http://www.casino-win.example.net/q", None, "", "no scheme/org/", "a://b://c.org/", "http://b.com/de/a/b#://", "https://x.example.org/en/2", "http://" + "a." * 50_000 + "org/x"]
     pages = spark.createDataFrame(list(enumerate(given)), "page_id long, url string")
     found = {r["page_id"]: r for r in urls.judge_urls(urls.with_canonical(pages).drop("url")).collect()}
     assert len(found) == len(given)

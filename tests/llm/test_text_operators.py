@@ -156,6 +156,14 @@ def test_leaks_are_found_with_edits_and_only_there(spark, odd):
     assert leaks.without_leaks(docs, benchmark).count() == 40
 
 
+def test_repetitive_texts_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "HITS", 50_000)
+    line = "-" * 80
+    items = spark.createDataFrame([(i, f"{prose(i, 12)} {line} {prose(i + 50, 12)}") for i in range(5)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "-" * 20_000), (2, "-" * 9_000 + items.filter("item_id = 3").first()["text"] + "-" * 9_000)], "doc_id long, text string")
+    assert [(r["doc_id"], r["item_id"], r["edits"], r["start"]) for r in leaks.find_leaks(docs, items).collect()] == [(2, 3, 0, 9_000)]
+
+
 def test_repeats_equal_brute_force(spark, odd):
     rng, rows = random.Random(2), []
     passages = [prose(i, 40) for i in range(5)]
