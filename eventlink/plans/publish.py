@@ -32,7 +32,7 @@ from eventlink.sources.tables import conform_linked
 
 @dataclass(frozen=True)
 class Locations:
-    """Where one deployment keeps its target, staging table, backup, audit log, file list and ledger of streamed runs."""
+    """Where one deployment keeps its target, staging table, backup, audit log, file list, ledger of streamed runs and monthly report."""
 
     target: str
     staging: str
@@ -40,11 +40,12 @@ class Locations:
     audit: str
     files: str
     ledger: str
+    monthly: str
 
     @staticmethod
     def under(root: str) -> Locations:
         root = root.rstrip("/")
-        return Locations(*[f"{root}/{name}" for name in ("target", "staging", "backup", "audit", "files", "ledger")])
+        return Locations(*[f"{root}/{name}" for name in ("target", "staging", "backup", "audit", "files", "ledger", "monthly")])
 
 
 def scratch_locations(spark: SparkSession) -> Locations:

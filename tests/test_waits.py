@@ -9,7 +9,7 @@ import random
 import pytest
 
 from eventlink.operators.occupancy import hourly_queue
-from eventlink.plans.waits import ambulance_arrivals, lag_profile, patient_journeys
+from eventlink.plans.waits import ambulance_arrivals, control_chart, crowding, lag_profile, patient_journeys
 
 DAY = dt.datetime(2024, 3, 30)  # clocks change the day after in some places
 
@@ -78,3 +78,38 @@ def test_lag_quantiles_equal_a_sorted_list(spark):
         assert row["n"] == len(lags) and row["n_within"] == sum(abs(x) <= 1_800 for x in lags)
         for p in (1, 5, 25, 50, 75, 95, 99):
             assert row[f"p{p:02}"] == lags[math.ceil(len(lags) * p / 100) - 1]
+
+
+def test_crowding_equals_brute_force(spark):
+    rnd = random.Random(8)
+    stays = [(i, t, rnd.choice([None, t + dt.timedelta(minutes=5 * rnd.randrange(-3, 90))])) for i, t in enumerate(moments(9, 60))] + [(500, None, DAY)]
+    queue = [(t, t + dt.timedelta(minutes=5 * rnd.randrange(30))) for t in moments(10, 40)] + [(DAY, None), (None, DAY)]
+    attendances = spark.createDataFrame([*stays, *stays[:9]], "ENCNTR_ID long, CheckInDateTime timestamp_ntz, CheckOutDateTime timestamp_ntz")
+    timed = [(a, b) for a, b in queue if a and b]
+    want = set()
+    for hour in {t.replace(minute=0) for t in [*(a for _, a, _ in stays if a), *(a for a, _ in timed)]}:
+        waits = [(b - a).total_seconds() / 60 for a, b in timed if a.replace(minute=0) == hour]
+        want.add((
+            hour, sum(a is not None and b is not None and a <= hour < b for _, a, b in stays), sum(a is not None and b is None and a <= hour for _, a, b in stays),
+            sum(a <= hour < b for a, b in timed), len(waits), round(sum(waits) / len(waits), 6) if waits else None))
+    found = crowding(spark.createDataFrame(queue, "start timestamp_ntz, end timestamp_ntz"), attendances).collect()
+    assert {(*r[:5], None if r[5] is None else round(r[5], 6)) for r in found} == want and len(found) == len(want)
+
+
+def test_control_chart_signals(spark):
+    # made-up daily waits: nine long days in a row, a day far off, and a hospital with a single day
+    waits = {"A": [10, 12, 10, 12, 10, 12, 10, 12, 10, 13, 13.5, 13, 13.5, 13, 13.5, 13, 13.5, 13], "B": [20, 20, 20, 60, 20, 20, 20, 20], None: [5]}
+    rows = [(h, DAY + dt.timedelta(days=2 * i), DAY + dt.timedelta(days=2 * i, minutes=m + step)) for h, days in waits.items() for i, m in enumerate(days) for step in (-1, 1)]
+    rows.append(("A", DAY, None))
+    found = {}
+    for r in sorted(control_chart(spark.createDataFrame(rows, "hospital string, start timestamp_ntz, end timestamp_ntz"), "hospital").collect(), key=lambda r: r["day"]):
+        found.setdefault(r["hospital"], []).append(r)
+    for hospital, days in waits.items():
+        centre, moves = sum(days) / len(days), [abs(b - a) for a, b in zip(days, days[1:])]
+        for r, mean in zip(found[hospital], days, strict=True):
+            assert r["n_arrivals"] == 2 and r["mean_wait"] == pytest.approx(mean) and r["centre"] == pytest.approx(centre)
+            assert r["upper_limit"] == (pytest.approx(centre + 2.66 * sum(moves) / len(moves)) if moves else None)
+    # the mean of hospital A is about 12.1, so both stretches of nine days are shifts
+    assert [r["signal"] for r in found["A"]] == ["shift"] * 18
+    assert [r["signal"] for r in found["B"]] == ["none"] * 3 + ["outside"] + ["none"] * 4
+    assert found[None][0]["signal"] == "none"
