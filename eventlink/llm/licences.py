@@ -1,16 +1,18 @@
 """Licence scans by a positional index of rare words.
 
-Each licence template is a short notice with key phrases that it must hold. For
-every phrase, the index keeps the word that is rarest in the scanned texts (of
-highest inverse document frequency) and its position in the notice. The rare
-words found in a text, and their positions, then give the places where a notice
-may start. Such a place counts if all key phrases stand where the notice has
-them. Its score is the share of the notice's words found there, weighted by
-rarity.
+Each licence template is the notice that files carry, with key phrases that must
+stand in it word for word. Of the words of its key phrases, the index keeps the
+few that are rarest in the scanned texts (of highest inverse document
+frequency), each with its position in the notice. Every such word found in a
+text says where the notice would start; the starts on which all rare words of a
+template agree are its candidates. A candidate counts if all key phrases stand
+where the notice has them. Its score is the share of the notice's words found
+there, weighted by rarity.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -36,20 +38,38 @@ NAMES = [
     Template("cc-by-nc", "cc by nc", ("cc by nc",)),
 ]
 
-# Longer notices of well-known licences.
+# The notices of well-known licences, as they stand in file headers and licence texts.
 NOTICES = [
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+             ("permission is hereby granted free of charge", "a copy of this software")),
+    Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+             ("licensed under the apache license version 2 0",)),
+    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+             ("redistribution and use", "source and binary forms")),
     Template("gpl-3", "licensed under the gnu general public license version 3", ("gnu general public license version 3",)),
+    Template("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license",
+             ("gnu general public license as published by", "either version 3 of the license")),
     Template("gpl-2", "licensed under the gnu general public license version 2", ("gnu general public license version 2",)),
-    Template("lgpl", "gnu lesser general public license", ("gnu lesser general public license",)),
+    Template("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license",
+             ("gnu general public license as published by", "either version 2 of the license")),
+    Template("agpl", "under the terms of the gnu affero general public license", ("gnu affero general public license",)),
+    Template("lgpl", "under the terms of the gnu lesser general public license", ("gnu lesser general public license",)),
+    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license v 2 0",)),
+    Template("epl-2", "made available under the terms of the eclipse public license v 2 0", ("eclipse public license v 2 0",)),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+             ("permission to use copy modify", "with or without fee is hereby granted")),
+    Template("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable",
+             ("without any express or implied warranty", "will the authors be held liable")),
+    Template("boost", "distributed under the boost software license version 1 0", ("boost software license version 1 0",)),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
     Template("cc-by-sa", "licensed under cc by sa", ("cc by sa",)),
-    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-             ("redistribution and use", "source and binary forms")),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-             ("permission is hereby granted", "free of charge")),
+    Template("cc-by-sa", "licensed under a creative commons attribution sharealike license", ("creative commons attribution sharealike",)),
     Template("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
 ]
 
+# Rare words of a template that the index keeps.
+RARE_WORDS = 2
+
 
 def _places(template: Template) -> list[tuple[int, list[str]]]:
     """Position of each key phrase in the notice, with its words."""
@@ -80,39 +100,49 @@ def scan(df: DataFrame, templates: list[Template], idf: dict[str, float], text:
 
     A place has ``start`` (in words, from 0), ``template`` (its number in the
     list), ``label`` and ``score``. Null and empty texts have none. Columns with
-    these names are replaced. Everything is worked out within the row, so long
-    texts or frequent notices gather no rows in one task.
+    these names are replaced. Repeated rows are scanned each by itself.
+    Everything is worked out within the row, so long texts or frequent notices
+    gather no rows in one task.
     """
-    postings: dict[str, list[tuple[int, int]]] = {}
-    for number, template in enumerate(templates):
-        at, words = max(_places(template), key=lambda place: max(idf[w] for w in place[1]))
-        rarest = max(words, key=lambda w: idf[w])
-        postings.setdefault(rarest, []).append((number, at + words.index(rarest)))
-
-    words = F.col("_words")
-    hits = F.filter(F.transform(words, lambda w, i: F.when(w.isin(list(postings)), i)), lambda i: i.isNotNull())
-
-    def place(number: int, offset: int, hit: Column) -> Column:
-        """The template's place if its rare word is the one at ``hit``, else null."""
-        template, start = templates[number], hit - offset
-        phrases = [F.slice(words, start + at + 1, len(phrase)) == F.lit(phrase) for at, phrase in _places(template)]
-        weights = [(i, w, idf.get(w, 1.0)) for i, w in enumerate(template.notice.split())]
-        found = sum((F.when(F.get(words, start + i) == w, weight).otherwise(0.0) for i, w, weight in weights), F.lit(0.0))
-        whole = F.lit(True)
-        for phrase in phrases:
-            whole = whole & phrase
-        score = F.least(found / sum(weight for *_, weight in weights), F.lit(1.0))
-        row = F.struct(start.alias("start"), F.lit(number).alias("template"), F.lit(template.label).alias("label"), score.alias("score"))
-        return F.when((start + _places(template)[0][0] >= 0) & whole, row)
-
-    def places(hit: Column) -> Column:
-        return F.array(*[place(number, offset, hit) for found in postings.values() for number, offset in found])
-
-    licences = F.array_sort(F.filter(F.flatten(F.transform(F.col("_hits"), places)), lambda x: x.isNotNull()))
+    rare = []  # of each template: its rarest words and their positions in the notice
+    for template in templates:
+        held = [(-idf[w], at + i, w) for at, phrase in _places(template) for i, w in enumerate(phrase)]
+        rare.append([(at, w) for _, at, w in sorted(held)[:RARE_WORDS]])
+    vocabulary = sorted({w for found in rare for _, w in found})
+
+    def hits(words: Column) -> Column:
+        """Where the text holds words of the index."""
+        found = F.transform(words, lambda w, i: F.when(w.isin(vocabulary), F.struct(w.alias("word"), i.alias("at"))))
+        return F.filter(found, lambda x: x.isNotNull())
+
+    def starts_by(at: int, word: str) -> Column:
+        """Where the notice would start if ``word`` is its word number ``at``."""
+        return F.transform(F.filter("_hits", lambda x: x["word"] == word), lambda x: x["at"] - at)
+
+    def places(number: int) -> Column:
+        """The starts at which all key phrases stand, with their scores."""
+        template, words = templates[number], F.col("_words")
+        notice = template.notice.split()
+        weights = [idf.get(w, 1.0) for w in notice]
+        starts = functools.reduce(F.array_intersect, [starts_by(at, word) for at, word in rare[number]])
+
+        def whole(start: Column) -> Column:
+            here = start + _places(template)[0][0] >= 0
+            for at, phrase in _places(template):
+                here = here & (F.slice(words, start + at + 1, len(phrase)) == F.lit(phrase))
+            return here
+
+        def place(start: Column) -> Column:
+            parts = F.transform(F.lit(notice), lambda w, i: F.when(F.get(words, start + i) == w, F.get(F.lit(weights), i)).otherwise(0.0))
+            score = F.least(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / sum(weights), F.lit(1.0))
+            return F.struct(start.alias("start"), F.lit(number).alias("template"), F.lit(template.label).alias("label"), score.alias("score"))
+
+        return F.transform(F.filter(starts, whole), place)
+
     return (
         df.withColumn("_words", words_of(F.col(text)))
-        .withColumns({"n_words": F.size("_words").cast("long"), "_hits": hits})
-        .withColumn("licences", licences)
+        .withColumns({"n_words": F.size("_words").cast("long"), "_hits": hits(F.col("_words"))})
+        .withColumn("licences", F.array_sort(F.concat(*map(places, range(len(templates))))))
         .drop("_words", "_hits")
     )
 

@@ -95,6 +95,26 @@ def test_licence_places_equal_a_plain_scan(spark, odd):
     assert "n_words" in licences.scan(odd, licences.NAMES, dict.fromkeys("mit license apache version 2 cc by nc".split(), 1.0)).columns
 
 
+def test_licence_notices_need_their_key_phrases(spark):
+    header = "This program is free; under the terms of the GNU General Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {
+        "gpl-3": header.format(3),
+        "gpl-2": "x\n" * 500 + header.format(2).replace("Free Software Foundation", "free software people"),
+        "gpl-2,gpl-3": header.format(2) + " " + header.format(3),
+        "": header.format(9) + " either version 3 of the license",
+        "bsd": "Redistribution and use in source and binary forms",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    }
+    rows = [(label, text) for label, text in texts.items()] * 2
+    df = spark.createDataFrame(rows, "doc_id string, text string")
+    found = licences.summarise(df).collect()
+    assert len(found) == len(rows) and all(r["labels"] == r["doc_id"] for r in found)
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert score["gpl-3"] == pytest.approx(1) == score["isc"]
+    assert 0.99 > score["gpl-2"] > score["bsd"] > score[""] == 0
+    assert licences.summarise(df.limit(0)).count() == 0
+
+
 def shingle_set(text: str) -> frozenset:
     words = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text)
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
