@@ -50,21 +50,48 @@ def encode(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[n
     return np.packbits(turned > 0, axis=1), length, np.where(length > 0, aligned, 1.0)
 
 
+def _one_each(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, rising, and the vector of each; of several vectors under one id, the one that sorts first."""
+    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
+    first = np.unique(ids, return_index=True)[1]
+    if len(first) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        ids, vectors = ids[order], vectors[order]
+        first = np.unique(ids, return_index=True)[1]
+    return ids[first], vectors[first]
+
+
+def inner_products(turned: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Inner products of rotated queries with the unit vectors that packed sign bits stand for.
+
+    For each query and byte position, the sums for all 256 values of a byte are
+    worked out once; a code then costs one look-up a byte.
+    """
+    signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
+    size = turned.shape[1]
+    parts = np.zeros((len(turned), bits.shape[1] * 8), np.float32)
+    parts[:, :size] = turned / math.sqrt(size)
+    found = np.zeros((len(turned), len(bits)), np.float32)
+    for at in range(bits.shape[1]):
+        found += np.take(parts[:, at * 8 : at * 8 + 8] @ signs.T, bits[:, at], axis=1)
+    return found
+
+
 def search(queries: pa.Table, slab: pa.Table, centre: np.ndarray, k: int) -> pa.Table:
     """The ``k`` nearest vectors of the slab for each query."""
     if not len(queries):
         return pa.table({"query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "distance": pa.array([], pa.float64())})
     size, turn = len(centre), rotation(len(centre))
-    vectors, ids = _matrix(slab["vector"]), slab["id"].to_numpy()
+    ids, vectors = _one_each(slab)
     bits, length, aligned = encode(vectors, centre, turn)
-    signs = (np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(math.sqrt(size))
     slack = BOUND * np.sqrt(np.maximum(0, 1 - aligned**2)) / aligned / math.sqrt(max(1, size - 1))
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for batch in queries.to_batches(max_chunksize=256):
-        wanted, names = _matrix(batch.column("vector")), batch.column("id").to_numpy()
+    every, all_wanted = _one_each(queries)
+    for at in range(0, len(every), 256):
+        names, wanted = every[at : at + 256], all_wanted[at : at + 256]
         turned = (wanted - centre) @ turn
         reach = np.linalg.norm(turned, axis=1)
-        inner = (turned.astype(np.float32) @ signs.T) / aligned
+        inner = inner_products(turned, bits) / aligned
         middle = length**2 + reach[:, None] ** 2 - 2 * length * inner
         spread = 2 * length * reach[:, None] * slack
         for i, name in enumerate(names):
@@ -86,7 +113,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
 
     Both inputs have an integer ``key`` and a ``vector``. A query is never its
     own neighbour; ties go to the smaller key. Vectors that are null, zero, of
-    an odd length or not finite take no part. All vectors are searched, in
+    an odd length or not finite take no part. Rows that share a key count once,
+    with the vector that sorts first. All vectors are searched, in
     slabs against blocks of queries, so no task grows with the tables.
     """
     rows, size = usable(vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector")), "vector")

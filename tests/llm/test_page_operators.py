@@ -120,10 +120,24 @@ def test_neighbours_equal_brute_force(spark):
         right += len(set(best) & {i for i, _ in got})
         assert np.allclose([s for _, s in got], distance[[i for i, _ in got]])
     assert right >= 0.9 * 70
+    # repeated rows, and vectors that sort later under a key that exists, take nobody's place
+    other = [(i, (v + 100).tolist()) for i, v in enumerate(data[:300])]
+    twice = df.unionByName(df).unionByName(spark.createDataFrame(other, df.schema))
+    again = vectors.nearest(twice, twice.filter("vec_id % 100 = 0")).collect()
+    assert len(again) == 70 == len({(r["query_id"], r["vec_id"]) for r in again})
+    assert len({(r["query_id"], r["vec_id"]) for r in again} & {(q, i) for q, got in found.items() for i, _ in got}) >= 0.9 * 70
     assert vectors.nearest(df.limit(0), df.limit(0)).count() == 0
     assert vectors.nearest(df.filter("vec_id < 4"), df.filter("vec_id = 0")).count() == 3
 
 
+@pytest.mark.parametrize("size", [1, 8, 13, 64])
+def test_estimates_from_packed_bits_are_inner_products_of_signs(size):
+    rng = np.random.default_rng(size)
+    queries, signs = rng.normal(size=(5, size)), rng.integers(0, 2, (40, size))
+    found = vectors.inner_products(queries, np.packbits(signs, axis=1))
+    assert np.allclose(found, queries @ (signs.T * 2 - 1) / np.sqrt(size), atol=1e-5)
+
+
 def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(negatives, "SLAB_ROWS", 150)
     monkeypatch.setattr(negatives, "PAGE_ROWS", 8)
