@@ -19,13 +19,16 @@ def numbered(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Adds ``_number``, which rises with the key.
 
     Rows that agree in key and text are one document and share a number;
-    different texts under one key have different ones. A null text counts as empty.
+    different texts under one key have different ones. A null text counts as empty,
+    and null keys are equal.
     """
     digest = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
     each = docs.select(key, digest.alias("_digest")).distinct()
     # written at once, as the numbers depend on how the rows are partitioned
     numbers = written(each.repartitionByRange(key, "_digest").sortWithinPartitions(key, "_digest").withColumn(NUMBER, F.monotonically_increasing_id()))
-    return docs.withColumn("_digest", digest).join(numbers, [key, "_digest"]).drop("_digest")
+    numbers = numbers.withColumnRenamed(key, "_key")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (digest == F.col("_digest"))
+    return docs.join(numbers, same).select(*docs.columns, NUMBER)
 
 
 def one_each(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlink.llm.components import components
+from eventlink.llm.identity import NUMBER, keys_repeat, numbered, one_each
 from eventlink.llm.storage import written
 from eventlink.llm.text_arrays import flat, give_back_memory, mix, pieces, shingles, with_columns, word_hashes, words
 
@@ -202,7 +203,18 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     shingles is at least 0.8, copies included. ``class_id`` is the smallest key
     among the documents that such links connect. A text of fewer than five words
     has one shingle. A null text or one without words is alone in its class.
+
+    Rows that agree in key and text are one document. If different texts share a
+    key, each is a document of its own: the result has a row for each of them,
+    and ``class_id`` is the key of the smallest.
     """
+    if keys_repeat(docs, key):
+        given = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+        rows = one_each(numbered(given, "id", "text"))
+        found = group_near_copies(rows.select(NUMBER, "text"), NUMBER)
+        names = rows.select(F.col(NUMBER).alias("class_id"), F.col("id").alias("least"))
+        return found.join(rows.select(NUMBER, "id"), NUMBER).join(names, "class_id").select(
+            F.col("id").alias(key), F.col("least").alias("class_id"), "n_links")
     sketched = written(sketch(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))).drop("text"))
     full = sketched.filter(F.col("copy").isNotNull())
     copies = written(full.groupBy("copy", "copy2").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
