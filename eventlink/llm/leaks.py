@@ -5,7 +5,8 @@ two share at least ``m + 1 - (e + 1) * q`` q-grams whose positions differ by
 nearly the same amount, i.e. that lie in a band of ``e + 1`` diagonals. Shared
 q-grams are counted in overlapping bands; a region that reaches the bound is
 verified by banded alignment. Letters A-Z match in either case and every white
-space matches every other. Lengths and edits count UTF-8 bytes.
+space matches every other. Lengths and edits count UTF-8 bytes. Items too short
+for a q-gram are found where they stand exactly, as words of their own.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ HITS = 2_000_000
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[9:14] = 32
+# Bytes of letters, digits and characters beyond ASCII.
+_WORDY = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -57,10 +60,11 @@ class ItemIndex:
     item: np.ndarray
     position: np.ndarray
     known: np.ndarray  # filter by the first bits of a gram
+    short: dict[int, dict[bytes, list[int]]]  # items of fewer than Q bytes, by length and text
 
 
 def index_items(ids: list, texts: list[str | None]) -> ItemIndex:
-    """The q-gram index of benchmark items. Items of fewer than ``Q`` characters prove nothing and never match."""
+    """The q-gram index of benchmark items, and the shorter items by their text. Null and empty items never match."""
     plain = [_PLAIN[np.frombuffer((t or "").encode(), np.uint8)] for t in texts]
     size = np.array([len(x) for x in plain], np.int64)
     edits = np.minimum((size * EDIT_SHARE).astype(np.int64), np.maximum(0, size // Q - 1))
@@ -72,7 +76,10 @@ def index_items(ids: list, texts: list[str | None]) -> ItemIndex:
     unique, first = np.unique(grams[order], return_index=True)
     known = np.zeros(1 << FILTER_BITS, bool)
     known[unique >> np.uint64(64 - FILTER_BITS)] = True
-    return ItemIndex(ids, [x.tobytes() for x in plain], edits, size + 1 - (edits + 1) * Q, unique, np.append(first, len(order)), item[order], position[order], known)
+    short: dict[int, dict[bytes, list[int]]] = {}
+    for i in np.flatnonzero((size > 0) & (size < Q)).tolist():
+        short.setdefault(int(size[i]), {}).setdefault(plain[i].tobytes(), []).append(i)
+    return ItemIndex(ids, [x.tobytes() for x in plain], edits, size + 1 - (edits + 1) * Q, unique, np.append(first, len(order)), item[order], position[order], known, short)
 
 
 def align(item: bytes, text: bytes, lead: int | None = None) -> tuple[int, int]:
@@ -93,9 +100,38 @@ def align(item: bytes, text: bytes, lead: int | None = None) -> tuple[int, int]:
     return int(cost[best]), best + len(pattern)
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each start."""
+    found = np.zeros(len(starts), np.uint64)
+    for j in range(size):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + data[starts + j]
+    return found
+
+
+def _search_short(index: ItemIndex, plain: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """Text number, item number, start, end and no edits wherever an item of fewer than ``Q`` bytes stands by itself."""
+    if not index.short or not len(plain):
+        return
+    wordy = _WORDY[plain]
+    edge = np.ones(len(plain) + 1, bool)  # no word goes on across these places
+    edge[1:-1] = ~(wordy[1:] & wordy[:-1])
+    edge[offsets] = True
+    for size, items in index.short.items():
+        starts = np.flatnonzero(edge[:-size] & edge[size:])
+        wanted = np.frombuffer(b"".join(items), np.uint8)
+        starts = starts[np.isin(_hashes(plain, starts, size), _hashes(wanted, np.arange(0, len(wanted), size), size))]
+        text = np.searchsorted(offsets, starts, "right") - 1
+        inside = starts + size <= offsets[text + 1]
+        for at, number in zip(starts[inside].tolist(), text[inside].tolist(), strict=True):
+            begin = at - int(offsets[number])
+            for i in items.get(plain[at : at + size].tobytes(), ()):
+                yield number, i, begin, begin + size, 0
+
+
 def _search(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """Text number, item number, start, end and edits of every occurrence."""
     plain = _PLAIN[data]
+    yield from _search_short(index, plain, offsets)
     grams = mix(_grams(plain))
     at = np.flatnonzero(index.known[grams >> np.uint64(64 - FILTER_BITS)])
     place = np.searchsorted(index.grams, grams[at])
@@ -174,8 +210,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.join(find_leaks(docs, benchmark, key).select(key).distinct(), key, "left_anti")
+    """The documents that hold no benchmark item.
+
+    Items of fewer than ``Q`` bytes, such as a single word, also stand in texts
+    that have nothing to do with them; a document does not go for those.
+    """
+    long_ones = find_leaks(docs, benchmark, key).filter(F.col("end") - F.col("start") >= Q)
+    return docs.join(long_ones.select(key).distinct(), key, "left_anti")
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

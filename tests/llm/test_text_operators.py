@@ -142,6 +142,29 @@ def test_near_copies_equal_brute_force(spark, odd):
     assert near_copies.group_near_copies(empty(spark)).count() == 0
 
 
+def test_repeated_keys_are_told_apart_by_their_texts(spark):
+    near = prose(1, 100) + " end"
+    rows = [(1, prose(1, 100)), (1, prose(1, 100)), (1, prose(1, 100)), (2, near), (2, prose(8, 50)), (3, prose(1, 100)), (None, "alone"), (None, "alone")]
+    found = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 2), (2, 1, 2), (2, 2, 0), (3, 1, 2), (None, None, 0)]
+
+
+def test_short_items_are_found_as_words_of_their_own(spark):
+    items = [(1, "Yes"), (2, "yes"), (3, "7 x 8 = 56"), (4, "é!"), (5, ""), (6, None), (7, "y")]
+    texts = ["yes", "", "eyes yesterday", None, "oh YES. yes", "so 7\tx 8 = 56!", "7 x 8 = 567", "é! né!", "y" * 5_000, "yes", "no"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    want = set()
+    for doc, text in enumerate(texts):
+        given = re.sub(r"\s", " ", (text or "").lower())
+        for item, short in items:
+            for m in re.finditer(rf"(?<!\w){re.escape(short.lower())}(?!\w)", given) if short else ():
+                start = len(given[: m.start()].encode())
+                want.add((doc, item, start, start + len(m[0].encode()), 0))
+    assert {tuple(r) for r in leaks.find_leaks(docs, benchmark).collect()} == want and len(want) > 8
+    assert leaks.without_leaks(docs, benchmark).count() == len(texts)
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 7)
     base = prose(4, 200).split()
