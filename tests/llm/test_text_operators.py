@@ -95,6 +95,15 @@ def test_licence_places_equal_a_plain_scan(spark, odd):
     assert "n_words" in licences.scan(odd, licences.NAMES, dict.fromkeys("mit license apache version 2 cc by nc".split(), 1.0)).columns
 
 
+def test_licence_words_keep_letters_beyond_ascii(spark):
+    # The Kelvin sign and the dotted capital I have lower-case forms with ASCII letters.
+    texts = ["MIT License", "M\u0130T License", "cc by nc", "the \u212a MIT LICENSE"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = {r[0]: r[1] for r in df.select("doc_id", licences.words_of(F.col("text"))).collect()}
+    assert words == {0: ["mit", "license"], 1: ["m\u0130t", "license"], 2: ["cc", "by", "nc"], 3: ["the", "\u212a", "mit", "license"]}
+    assert {r["doc_id"]: r["n_base"] for r in licences.summarise(df).collect()} == {0: 1, 1: 0, 2: 1, 3: 1}
+
+
 def test_licence_notices_need_their_key_phrases(spark):
     header = "This program is free; under the terms of the GNU General Public License as published by the Free Software Foundation, either version {} of the License"
     texts = {
