@@ -194,6 +194,28 @@ def test_stray_quote_keeps_every_record(spark):
     assert {r["amb_call_number"]: r["late_turnaround_reason"] for r in got} == {"1": 'cut 5" deep', "2": None, "3": "x"}
 
 
+def test_each_record_is_split_once(spark):
+    lines = [",".join(HEADER)] + [",".join(record("1", "A1")[h].replace(",", "") for h in HEADER)]
+    dates = X.read_extract_records(lines_frame(spark, {"2024-03-01.csv": lines})).select("date_at_hospital")
+    assert dates._jdf.queryExecution().optimizedPlan().toString().count("StructField(c3,") == 1
+    assert [r[0] for r in dates.collect()] == [dt.date(2024, 3, 1)]
+
+
+def test_quoted_lines_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    lines = [("f", i, f'"a{i}",b' if i % 3 else f'"open{i}') for i in range(1, 31)]
+
+    def seen(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    body = spark.createDataFrame(spark.sparkContext.parallelize(lines, 2).mapPartitions(seen), "file_name string, line_no long, line string")
+    edges = X.quote_edges(body)
+    assert edges.count() == edges.union(edges).count() / 2 > 0
+    assert read.value == len(lines)
+
+
 def test_expected_names_are_snake_case():
     assert [snake_case_name(h) for h in HEADER] == EXTRACT_NAMES
 
