@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from test_extracts import HEADER, csv_text, lines_frame, record
 
 from eventlink.config import RunParams
 from eventlink.operators.publish import AuditLog, TargetStore, latest_snapshot
+from eventlink.plans import publish
 from eventlink.plans.publish import Locations, RunStopped, daily_run, replay_runs
 from eventlink.plans.run import LinkRun
 from eventlink.schema import ATTENDANCE_RAW_COLUMNS, LINKED_NAMES
@@ -89,6 +91,21 @@ def test_replay_does_each_run_in_turn(spark, day, scratch_dir):
     assert runs == 2
 
 
+def test_replay_links_files_with_a_repeated_key_only_once(spark, day, scratch_dir, monkeypatch):
+    """Made-up files: two arrivals of the first share a key, so no later run that holds it can pass."""
+    twice = [record("10000001", "A101", t_arr=t) for t in ("10:00:00", "15:00:00")]
+    first = lines_frame(spark, {"2024-03-01_arrivals.csv": csv_text(HEADER, twice)})
+    later = day[0].selectExpr("'2024-03-02_arrivals.csv' AS file_name", "file_modified + INTERVAL 1 DAY AS file_modified", "line_no", "line")
+    wide = lines_frame(spark, {"2024-03-03_arrivals.csv": csv_text([*HEADER, "EXTRA"], twice)}).withColumn("file_modified", F.expr("file_modified + INTERVAL 2 DAYS"))
+    linked = []
+    monkeypatch.setattr(publish, "daily_run", lambda *a, **k: linked.append(k["run_id"]) or daily_run(*a, **k))
+    store, where = deployment(spark, scratch_dir)
+    assert replay_runs(first.unionByName(later).unionByName(wide), day[1], store, where, PARAMS).count() == 0
+    events = AuditLog(spark, where.audit).read().where("status = 'aborted'").orderBy("run_id").collect()
+    assert len(linked) == 1 and len(events) > 2
+    assert {e["reason"] for e in events[:-1]} == {"unique_arrival_key"} and events[-1]["reason"] == "column_count"
+
+
 def test_only_lines_of_new_files_are_read(spark, day, scratch_dir):
     path = f"{scratch_dir}/lines"
     day[0].write.parquet(path)
