@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlink.functions.text import parse_call_identifier, snake_case, snake_case_name
 from eventlink.functions.timecols import (
     abs_gap_seconds,
+    clock_parts,
     clock_seconds,
     parse_dmy,
     parse_dmy_hm,
@@ -115,3 +116,14 @@ def test_rollover_is_wall_clock(spark, zone):
         assert gap[1] == (dt.datetime(2024, 3, 31, 0, 50) - dt.datetime(1970, 1, 1)).total_seconds() // 1800
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_usual_and_unusual_forms_of_a_time_are_read_alike(spark):
+    same = {"07:05:09": 25509, "7:05:09": 25509, "\t7:05:09": None, "07:05:9": None, "+7:05:09": None, "24:00:00": None, "late": None}
+    days = {"01/03/2024": dt.date(2024, 3, 1), "1/03/2024": dt.date(2024, 3, 1), "1 /03/2024": None, "01/03/2024 ": dt.date(2024, 3, 1), "31/04/2024": None}
+    clocks = spark.createDataFrame([(t,) for t in same], "t string").select("t", clock_parts("t"), clock_seconds("t")).collect()
+    assert {r[0]: r[2] for r in clocks} == same
+    # A text that is no clock time has no parts to look at.
+    assert {r[0] for r in clocks if r[1] is None} == {"07:05:9", "+7:05:09", "late"}
+    found = spark.createDataFrame([(d,) for d in days], "d string").select("d", parse_dmy("d")).collect()
+    assert {r[0]: r[1] for r in found} == days
