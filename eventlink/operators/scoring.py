@@ -23,7 +23,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlink.functions.timecols import signed_gap_seconds
 from eventlink.operators.linkage import GAP, NEAR_TIME_TOLERANCE
 
 # Agreement of identifiers is left out: training links were found by it, and the
@@ -32,8 +31,8 @@ FEATURES = ["abs_gap", "signed_gap", "main_trust", "ambulance_mode"]
 
 
 def pair_features(pairs: DataFrame, main_trust: str) -> DataFrame:
-    """Adds the numeric features of a pair; ``pairs`` carry both sides' linkage columns and times."""
-    signed = signed_gap_seconds("t_c", "t_a") / NEAR_TIME_TOLERANCE
+    """Adds the numeric features of a pair; ``pairs`` carry both sides' linkage columns and times (``at_a``, ``at_c`` in microseconds)."""
+    signed = (F.col("at_c") - F.col("at_a")) / 1e6 / NEAR_TIME_TOLERANCE
     return pairs.withColumns(
         {
             "abs_gap": F.abs(signed),
