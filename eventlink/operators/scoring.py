@@ -19,11 +19,11 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlink.operators.linkage import GAP, NEAR_TIME_TOLERANCE
+from eventlink.operators.sizing import cut
 
 # Agreement of identifiers is left out: training links were found by it, and the
 # pairs to be scored have none.
@@ -44,16 +44,28 @@ def pair_features(pairs: DataFrame, main_trust: str) -> DataFrame:
 
 
 def train_link_scorer(training: DataFrame, label: str = "label"):
-    """A fitted pipeline (features -> logistic regression) predicting ``label``."""
+    """A fitted pipeline (features -> logistic regression) predicting ``label``.
+
+    Equal rows are counted and weigh as much as their number. With times in whole
+    seconds a few thousand rows are left to fit, however many pairs there are.
+    """
+    counted = cut(training.groupBy(*FEATURES, label).agg(F.count(F.lit(1)).cast("double").alias("n")))
+    rows, squares = counted.agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0.0))).first()
+    # Features are scaled by their deviation, which comes out larger for weighted rows than for the rows themselves.
+    same_scale = (rows - squares / max(rows, 1.0)) / max(rows - 1, 1.0)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.01)
-    return Pipeline(stages=[assembler, model]).fit(training)
+    model = LogisticRegression(featuresCol="features", labelCol=label, weightCol="n", maxIter=100, regParam=0.01 * same_scale)
+    return Pipeline(stages=[assembler, model]).fit(counted)
 
 
 def score(model, pairs: DataFrame) -> DataFrame:
-    """``pairs`` with ``score``: the model's probability that the pair is a true link."""
-    scored = model.transform(pairs)
-    return scored.withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    """``pairs`` with ``score``: the model's probability that the pair is a true link.
+
+    The fitted weights are applied as a column expression, which needs no feature vector for each pair.
+    """
+    fitted = model.stages[-1]
+    weighted = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, fitted.coefficients, strict=True))
+    return pairs.withColumn("score", 1 / (1 + F.exp(-(weighted + F.lit(float(fitted.intercept))))))
 
 
 def agreement_levels(pairs: DataFrame, main_trust: str) -> DataFrame:
